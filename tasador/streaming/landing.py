@@ -50,6 +50,13 @@ def with_capture(df: DataFrame) -> DataFrame:
     })
 
 
+def invalid_json() -> F.Column:
+    """The file is not JSON at all. The reader also flags a valid file whose
+    field does not fit its declared type; that one keeps its row, with the
+    mismatched field NULL."""
+    return F.col(CORRUPT).isNotNull() & F.try_parse_json(F.col(CORRUPT)).isNull()
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Idempotent append: the batch replaces only its own partition."""
     out = df.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
@@ -81,11 +88,12 @@ def land_pages(spark: SparkSession, landing_dir: str, table: str, quarantine: st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        good = batch.where(F.col(CORRUPT).isNull()).select(*cols)
+        invalid = invalid_json()
+        good = batch.where(~invalid).select(*cols)
         if transform is not None:
             good = transform(good)
         write_batch(good, table, batch_id)
-        bad = batch.where(F.col(CORRUPT).isNotNull()) \
+        bad = batch.where(invalid) \
             .select("file_name", "file_modified", F.col(CORRUPT).alias("text"),
                     F.lit("invalid_json").alias("reason"))
         write_batch(bad, quarantine, batch_id)

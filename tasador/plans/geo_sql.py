@@ -30,7 +30,7 @@ _NEAREST = """
   min(111320 * sqrt(pow({lat} - p.lat, 2) + pow({lon} - p.lon, 2))) FILTER (WHERE p.category = '{cat}')
     AS min_distance_to_{cat}"""
 
-LISTING_POI_PROXIMITY_SQL = "WITH " + USABLE_CTE.replace("WITH ", "") + """,
+LISTING_POI_PROXIMITY_SQL = "WITH " + USABLE_CTE + """,
 latest AS (
   SELECT property_code,
     arg_max(floor, struct_pack(t := readable_date, f := file_name, p := position)) FILTER (WHERE floor IS NOT NULL) AS floor,
@@ -71,7 +71,7 @@ SELECT origin_id, grid_row, grid_col, degrees(p2) AS latitude,
        degrees(l1 + atan2(sin(0) * sin(d2) * cos(p1), cos(d2) - sin(p1) * sin(p2))) AS longitude
 FROM north"""
 
-RADIUS_LISTING_SEARCH_SQL = "WITH " + USABLE_CTE.replace("WITH ", "") + """,
+RADIUS_LISTING_SEARCH_SQL = "WITH " + USABLE_CTE + """,
 positions AS (
   SELECT property_code,
     arg_max(struct_pack(lat := latitude, lon := longitude, op := operation),
@@ -94,3 +94,30 @@ pairs AS (
 )
 SELECT origin_id, grid_row, grid_col, property_code, distance_m FROM pairs
 WHERE distance_m <= distance AND listing_operation = operation"""
+
+_DROPPED = ["CONSTRUCTIONYEAR", "FLATLOCATIONID", "FLOORCLEAN", "AMENITYID", "BUILTTYPEID_1",
+            "BUILTTYPEID_2", "BUILTTYPEID_3", "CADASTRALQUALITYID", "CADCONSTRUCTIONYEAR",
+            "CADDWELLINGCOUNT", "CADMAXBUILDINGFLOOR"]
+
+
+def _complete_rows_sql() -> str:
+    from tasador.schemas import SALES_COLUMNS
+
+    kept = [(n, t) for n, t in SALES_COLUMNS if n not in _DROPPED]
+    cond = " AND ".join(f'"{n}" IS NOT NULL' + (f' AND NOT isnan("{n}")' if t == "double" else "")
+                        for n, t in kept)
+    cols = ", ".join(f'"{n}"' for n, _ in kept)
+    return f"""SELECT * FROM (SELECT {cols} FROM (SELECT DISTINCT * FROM asset_sales WHERE region = 'Madrid'))
+WHERE {cond}"""
+
+
+SALES_PROXIMITY_FEATURES_SQL = "WITH " + _POIS + """,
+sale_rows AS (""" + _complete_rows_sql() + """),
+nearest AS (
+  SELECT r.ASSETID,""" + ",".join(_NEAREST.format(lat="r.LATITUDE", lon="r.LONGITUDE", cat=c)
+                                  for c in ["Castellana", "City_Center", "Metro"]) + """
+  FROM sale_rows r LEFT JOIN points p ON true GROUP BY r.ASSETID
+)
+SELECT sale_rows.*, nearest.min_distance_to_Castellana, nearest.min_distance_to_City_Center,
+       nearest.min_distance_to_Metro
+FROM sale_rows LEFT JOIN nearest USING (ASSETID)"""

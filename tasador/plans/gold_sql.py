@@ -65,3 +65,5 @@ b AS (
   FROM ids
 )
 SELECT listing_id, bucket, CASE WHEN bucket < 80 THEN 'train' ELSE 'test' END AS split FROM b"""
+
+REFRESH_LISTING_TABLES_SQL = GOLD_PRICE_FEATURES_SQL

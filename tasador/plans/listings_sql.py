@@ -220,3 +220,47 @@ keys AS (
 )
 SELECT attribute, count(*) AS occurrences FROM keys GROUP BY attribute
 ORDER BY occurrences DESC, attribute"""
+
+# Landing: a page file is valid JSON exactly when its list is (or it has none).
+LAND_LISTING_PAGES_SQL = "WITH " + PAGES_CTE + """
+SELECT file_name, extracted_date, readable_date, elementList, total, totalPages, upperRangePosition,
+       paginable, summary, alertName
+FROM pages WHERE elementList IS NULL OR json_valid(elementList)"""
+
+LAND_EVOLVING_PAGES_SQL = "WITH " + PAGES_CTE + """
+SELECT file_name, extracted_date, readable_date, elementList, total, totalPages, upperRangePosition,
+       paginable, summary, alertName, actualPage, hiddenResults
+FROM pages WHERE elementList IS NULL OR json_valid(elementList)"""
+
+RESCUE_UNKNOWN_PAGE_FIELDS_SQL = """
+SELECT file_name,
+  CASE WHEN actualPage IS NOT NULL AND hiddenResults IS NOT NULL
+         THEN json_object('actualPage', actualPage, 'hiddenResults', hiddenResults)
+       WHEN actualPage IS NOT NULL THEN json_object('actualPage', actualPage)
+       WHEN hiddenResults IS NOT NULL THEN json_object('hiddenResults', hiddenResults)
+  END::VARCHAR AS _rescued_data
+FROM listing_pages WHERE elementList IS NULL OR json_valid(elementList)"""
+
+STREAM_LISTING_SIGHTINGS_SQL = EXPLODE_PAGE_LISTINGS_SQL
+
+# Alerts in arrival order: pages by file_modified, then file name; elements by position.
+STREAM_PRICE_DROP_ALERTS_SQL = "WITH " + USABLE_CTE + """,
+arrival AS (
+  SELECT t.property_code, t.file_name, t.position, t.price, u.file_modified
+  FROM typed t JOIN usable u USING (file_name)
+  WHERE t.price IS NOT NULL AND t.property_code IS NOT NULL
+),
+ordered AS (
+  SELECT *, lag(price) OVER (PARTITION BY property_code ORDER BY file_modified, file_name, position)
+    AS previous_price
+  FROM arrival
+)
+SELECT property_code, file_name, position, previous_price, price FROM ordered
+WHERE price < previous_price"""
+
+UPSERT_LISTING_SNAPSHOT_SQL = "WITH " + USABLE_CTE + """
+SELECT property_code, min(readable_date) AS first_seen, max(readable_date) AS last_seen,
+       count(DISTINCT extracted_date) AS times_seen,
+       arg_max(price, struct_pack(t := readable_date, f := file_name, p := position)) AS price,
+       arg_max(status, struct_pack(t := readable_date, f := file_name, p := position)) AS status
+FROM typed GROUP BY property_code"""

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from tasador.functions.dates import capture_digits, capture_time
 from tasador.schemas import PAGE_ENVELOPE
+from tasador.sources.files import decoded_name
 from tasador.sources.tables import merge_schema
 
 CORRUPT = "_corrupt_record"
@@ -38,7 +39,7 @@ def page_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.json(landing_dir)
-    return df.select("*", F.col("_metadata.file_name").alias("file_name"),
+    return df.select("*", decoded_name(F.col("_metadata.file_name")).alias("file_name"),
                      F.col("_metadata.file_modification_time").alias("file_modified"))
 
 
@@ -144,7 +145,7 @@ def new_files(spark: SparkSession, landing_dir: str, landed: DataFrame | None,
     """Paths of page files not yet landed or quarantined (a metadata listing;
     file contents are not read)."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(landing_dir) \
-        .select("path", F.element_at(F.split("path", "/"), -1).alias("file_name"))
+        .select("path", decoded_name(F.element_at(F.split("path", "/"), -1)).alias("file_name"))
     for seen in (landed, quarantined):
         if seen is not None:
             files = files.join(seen.select("file_name").distinct(), "file_name", "left_anti")
@@ -191,7 +192,8 @@ def rescue_unknown_fields(spark: SparkSession, landing_dir: str,
     are kept with ``map_filter``; values keep their JSON types."""
     declared = declared or [f.name for f in PAGE_ENVELOPE.fields]
     raw = spark.read.option("pathGlobFilter", "*.json").text(landing_dir, wholetext=True) \
-        .select(F.col("_metadata.file_name").alias("file_name"), F.try_parse_json("value").alias("v"))
+        .select(decoded_name(F.col("_metadata.file_name")).alias("file_name"),
+                F.try_parse_json("value").alias("v"))
     fields = F.try_variant_get("v", "$", "map<string,variant>")
     valid = raw.where(F.col("v").isNotNull() & fields.isNotNull())
     unknown = F.map_filter(fields, lambda k, _: ~k.isin(*declared))

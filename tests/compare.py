@@ -25,6 +25,10 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v, as_json=False):
     if v is None:
         return None
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
     if isinstance(v, dt.datetime):

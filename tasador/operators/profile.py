@@ -60,27 +60,45 @@ def columns_with_missing(df: DataFrame, exclude=("geometry",)) -> DataFrame:
     return missing_counts(df, exclude).where(F.col("missing") > 0)
 
 
-def distinct_counts(df: DataFrame, exclude=("geometry",), approximate: bool = False,
-                    rsd: float = 0.02) -> DataFrame:
-    """Distinct non-NULL values per column (NaN is one value, 0.0 equals -0.0).
-
-    Exact counts are planned by Catalyst as one expand-and-aggregate; the
-    approximate form is a single HyperLogLog++ pass whose sketches merge
-    map-side, independent of row order and partitioning.
-    """
+def distinct_counts(df: DataFrame, exclude=("geometry",)) -> DataFrame:
+    """Exact distinct non-NULL values per column (NaN is one value, 0.0 equals
+    -0.0), planned by Catalyst as one expand-and-aggregate."""
     fields = profiled_columns(df, exclude)
-    if approximate:
-        aggs = [F.approx_count_distinct(_c(f.name), rsd).alias(f"n{i}") for i, f in enumerate(fields)]
-        out_name = "approx_distinct"
-    else:
-        aggs = [F.count_distinct(_c(f.name)).alias(f"n{i}") for i, f in enumerate(fields)]
-        out_name = "distinct_values"
-    wide = df.agg(*aggs)
+    wide = df.agg(*[F.count_distinct(_c(f.name)).alias(f"n{i}") for i, f in enumerate(fields)])
     return _long(wide, [F.struct(F.lit(f.name).alias("column_name"),
-                                 F.col(f"n{i}").cast("bigint").alias(out_name))
+                                 F.col(f"n{i}").cast("bigint").alias("distinct_values"))
                         for i, f in enumerate(fields)])
 
 
+def _value_hash(f: T.StructField) -> Column:
+    """64-bit hash of a value; NULL stays NULL. Adding 0.0 makes -0.0 and 0.0
+    one value, and every NaN hashes alike."""
+    c = _c(f.name)
+    if isinstance(f.dataType, FLOATING):
+        c = c.cast("double") + F.lit(0.0)
+    return F.when(_c(f.name).isNotNull(), F.xxhash64(c))
+
+
+def approx_distinct_counts(df: DataFrame, exclude=("geometry",), rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct non-NULL values per column in one pass.
+
+    Every row is unpivoted to (column, hash of its value) and one
+    HyperLogLog++ sketch per column is built by a grouped aggregate, so the
+    sketches merge map-side and the estimate does not depend on row order or
+    partitioning. A single grouped sketch keeps the aggregation buffer small
+    where one sketch per column in a wide aggregate would not.
+    """
+    fields = profiled_columns(df, exclude)
+    pairs = F.array(*[F.struct(F.lit(f.name).alias("column_name"), _value_hash(f).alias("h"))
+                      for f in fields])
+    est = df.select(F.inline(pairs)).groupBy("column_name") \
+        .agg(F.approx_count_distinct("h", rsd).cast("bigint").alias("approx_distinct"))
+    names = df.sparkSession.createDataFrame([(f.name,) for f in fields], "column_name string")
+    # Columns of an empty table still get a row, with 0.
+    return names.join(est, "column_name", "left") \
+        .select("column_name", F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct"))
+
+
 def _distinct_with_nulls(df: DataFrame, exclude) -> DataFrame:
     """One aggregation: per column, distinct non-NULL values and whether a NULL occurs."""
     fields = profiled_columns(df, exclude)

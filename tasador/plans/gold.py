@@ -87,29 +87,28 @@ def _present(c: str):
 
 def feature_correlations(gold: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Pearson correlation of each pair of columns over rows where both are
-    present, all pairs in one aggregation. NULL with fewer than two pairs or a
-    constant column."""
+    present; NULL with fewer than two pairs or a constant column.
+
+    Each row is unpivoted to one (pair, x, y) row per column pair and a
+    grouped aggregate computes every pair at once. The grouped form keeps the
+    aggregation buffer to four statistics, whatever the number of columns.
+    """
     cols = cols or G.GOLD_NUMERIC
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for b in cols[i + 1:]:
-            both = _present(a) & _present(b)
-            x = F.when(both, F.col(a).cast("double"))
-            y = F.when(both, F.col(b).cast("double"))
-            key = f"{a}__{b}"
-            aggs += [F.count(x).alias(f"n_{key}"), F.covar_samp(x, y).alias(f"c_{key}"),
-                     F.stddev_samp(x).alias(f"sx_{key}"), F.stddev_samp(y).alias(f"sy_{key}")]
-            pairs.append((a, b, key))
-    wide = gold.agg(*aggs)
-    rows = [
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                 F.col(f"n_{k}").alias("pairs"),
-                 F.when((F.col(f"n_{k}") >= 2) & (F.col(f"sx_{k}") > 0) & (F.col(f"sy_{k}") > 0),
-                        F.try_divide(F.col(f"c_{k}"), F.col(f"sx_{k}") * F.col(f"sy_{k}")))
-                 .alias("correlation"))
-        for a, b, k in pairs
-    ]
-    return wide.select(F.inline(F.array(*rows)))
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    rows = []
+    for a, b in pairs:
+        both = _present(a) & _present(b)
+        rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                             F.when(both, F.col(a).cast("double")).alias("x"),
+                             F.when(both, F.col(b).cast("double")).alias("y")))
+    stats = gold.select(F.inline(F.array(*rows))).groupBy("col_a", "col_b").agg(
+        F.count("x").alias("pairs"), F.covar_samp("x", "y").alias("c"),
+        F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy"))
+    names = gold.sparkSession.createDataFrame(pairs, "col_a string, col_b string")
+    out = names.join(stats, ["col_a", "col_b"], "left")
+    ok = (F.col("pairs") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0)
+    return out.select("col_a", "col_b", F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
+                      F.when(ok, F.try_divide(F.col("c"), F.col("sx") * F.col("sy"))).alias("correlation"))
 
 
 def run_feature_correlations(spark: SparkSession, source_dir: str) -> DataFrame:

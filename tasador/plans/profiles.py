@@ -33,7 +33,7 @@ def run_distinct_counts(spark, source_dir):
 
 
 def run_approx_distinct_counts(spark, source_dir):
-    return P.distinct_counts(sales(spark, source_dir), approximate=True)
+    return P.approx_distinct_counts(sales(spark, source_dir))
 
 
 def run_cardinality_report(spark, source_dir):

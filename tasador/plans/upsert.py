@@ -13,15 +13,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tasador.operators.joins import DEFAULT_BROADCAST_ROWS
 from tasador.operators.listings import typed_sightings
 
 STATE_COLUMNS = ["property_code", "first_seen", "last_seen", "seen_dates", "latest"]
 
 
-def batch_state(sightings: DataFrame) -> DataFrame:
-    """Listing state of one batch of typed sightings."""
+def batch_state(sightings: DataFrame, keys=("property_code",)) -> DataFrame:
+    """Listing state of a batch of typed sightings (per ``keys``)."""
     order = F.struct("readable_date", "file_name", "position")
-    return sightings.groupBy("property_code").agg(
+    return sightings.groupBy(*keys).agg(
         F.min("readable_date").alias("first_seen"),
         F.max("readable_date").alias("last_seen"),
         F.collect_set("extracted_date").alias("seen_dates"),
@@ -29,20 +30,48 @@ def batch_state(sightings: DataFrame) -> DataFrame:
     )
 
 
-def merge_state(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Inserts new listings and updates known ones (a full outer join on the key)."""
-    if state is None:
-        return batch
-    s, b = state.alias("s"), batch.alias("b")
-    j = s.join(b, F.col("s.property_code").eqNullSafe(F.col("b.property_code")), "full_outer")
-    return j.select(
-        F.coalesce("s.property_code", "b.property_code").alias("property_code"),
-        F.least("s.first_seen", "b.first_seen").alias("first_seen"),
-        F.greatest("s.last_seen", "b.last_seen").alias("last_seen"),
-        F.array_union(F.coalesce("s.seen_dates", F.array()), F.coalesce("b.seen_dates", F.array()))
+def _combine(s: str, b: str) -> list:
+    return [
+        F.least(f"{s}.first_seen", f"{b}.first_seen").alias("first_seen"),
+        F.greatest(f"{s}.last_seen", f"{b}.last_seen").alias("last_seen"),
+        F.array_union(F.coalesce(f"{s}.seen_dates", F.array()), F.coalesce(f"{b}.seen_dates", F.array()))
         .alias("seen_dates"),
-        F.greatest("s.latest", "b.latest").alias("latest"),
-    )
+        F.greatest(f"{s}.latest", f"{b}.latest").alias("latest"),
+    ]
+
+
+# A state spanning at least this many file splits is too big to shuffle for
+# every daily batch; merges then broadcast the batch instead.
+LARGE_STATE_PARTITIONS = 64
+
+
+def merge_state(state: DataFrame | None, batch: DataFrame, batch_rows: int,
+                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                large_state_partitions: int = LARGE_STATE_PARTITIONS) -> DataFrame:
+    """Inserts new listings and updates known ones.
+
+    A small state is merged by one union and grouped aggregate (a single
+    shuffle job). A large state with a batch of at most ``max_broadcast_rows``
+    listings is never shuffled: the batch is the broadcast side of a left join
+    that updates known listings, and of an anti join that finds new ones. The
+    merged state keeps its file count, so it does not fragment day by day.
+    """
+    if state is None:
+        return batch.select(*STATE_COLUMNS)
+    parts = max(state.rdd.getNumPartitions(), 1)
+    if parts < large_state_partitions or batch_rows > max_broadcast_rows:
+        both = state.select(*STATE_COLUMNS).unionByName(batch.select(*STATE_COLUMNS))
+        return both.groupBy("property_code").agg(
+            F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+            F.array_distinct(F.flatten(F.collect_list("seen_dates"))).alias("seen_dates"),
+            F.max("latest").alias("latest"))
+    s, b = state.alias("s"), F.broadcast(batch).alias("b")
+    updated = s.join(b, F.col("s.property_code").eqNullSafe(F.col("b.property_code")), "left") \
+        .select(F.col("s.property_code").alias("property_code"), *_combine("s", "b"))
+    known = state.select("property_code").join(F.broadcast(batch.select("property_code")),
+                                               ["property_code"])
+    fresh = batch.join(F.broadcast(known), ["property_code"], "left_anti").select(*STATE_COLUMNS)
+    return updated.unionByName(fresh).coalesce(parts)
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame | None:
@@ -55,20 +84,26 @@ def read_state(spark: SparkSession, path: str) -> DataFrame | None:
 def upsert_batches(pages: DataFrame, state_root: str) -> DataFrame:
     """Merges usable pages into the stored state one arrival day at a time, in
     day order. Each merge writes a new state version folder and the next merge
-    reads it, so no job overwrites the table it reads."""
+    reads it, so no job overwrites the table it reads.
+
+    Every day's batch state is computed by one grouped job up front and
+    stored by day; a merge then reads only its own day."""
     spark = pages.sparkSession
     days_of = pages.select("file_name", F.to_date("file_modified").alias("arrival_day"))
     staged = typed_sightings(pages, ["price", "status"]).join(days_of, "file_name")
-    # Parse the pages once; each batch then reads only its day's partition.
-    staging = f"{state_root}/staged_sightings"
-    staged.write.mode("overwrite").partitionBy("arrival_day").parquet(staging)
-    sightings = spark.read.parquet(staging)
-    day_list = [r["arrival_day"] for r in
-                sightings.select("arrival_day").distinct().orderBy("arrival_day").collect()]
+    batches_path = f"{state_root}/daily_batches"
+    # One file per day: a merge then opens a single file for its batch.
+    batch_state(staged, ("arrival_day", "property_code")).repartition("arrival_day") \
+        .write.mode("overwrite").partitionBy("arrival_day").parquet(batches_path)
+    batches = spark.read.parquet(batches_path)
+    # Batch sizes (one row per day) decide each merge's join strategy.
+    day_list = [(r["arrival_day"], r["n"]) for r in
+                batches.groupBy("arrival_day").agg(F.count(F.lit(1)).alias("n"))
+                .orderBy("arrival_day").collect()]
     state_path = None
-    for i, day in enumerate(day_list):
-        batch = batch_state(sightings.where(F.col("arrival_day") == F.lit(day)))
-        merged = merge_state(read_state(spark, state_path) if state_path else None, batch)
+    for i, (day, rows) in enumerate(day_list):
+        batch = batches.where(F.col("arrival_day") == F.lit(day)).drop("arrival_day")
+        merged = merge_state(read_state(spark, state_path) if state_path else None, batch, rows)
         state_path = f"{state_root}/version={i:06d}"
         merged.write.mode("overwrite").parquet(state_path)
     if state_path is None:

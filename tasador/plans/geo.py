@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tasador.operators import spatial as S
@@ -29,13 +29,20 @@ def complete_rows(df: DataFrame) -> DataFrame:
 
 def sales_proximity_features(sales: DataFrame, pois: DataFrame, region: str = "Madrid") -> DataFrame:
     """One city's complete, de-duplicated sales with the distance to the
-    nearest POI of each category, minimised over all rows of an ``ASSETID``."""
-    rows = sales.where(F.col("region") == region).dropDuplicates().drop(*PROXIMITY_DROPPED)
+    nearest POI of each category, minimised over all rows of an ``ASSETID``.
+
+    The rows are hash-partitioned once by ``ASSETID``: the de-duplication and
+    the per-asset minimum (a window over ``ASSETID``) both reuse that
+    partitioning, so the plan has a single shuffle. POIs join on the region
+    column as a size-checked broadcast.
+    """
+    rows = sales.where(F.col("region") == region).repartition("ASSETID").dropDuplicates() \
+        .drop(*PROXIMITY_DROPPED)
     rows = complete_rows(rows)
-    dist = S.with_nearest_poi(rows.select("ASSETID", "LATITUDE", "LONGITUDE"), pois, region)
+    with_dist = S.with_nearest_poi(rows, pois, "region")
     cols = [f"min_distance_to_{c}" for c in sorted(S.PROXIMITY_CATEGORIES)]
-    per_asset = dist.groupBy("ASSETID").agg(*[F.min(c).alias(c) for c in cols])
-    return rows.join(per_asset, "ASSETID", "left").select(*rows.columns, *cols)
+    per_asset = Window.partitionBy("ASSETID")
+    return with_dist.select(*rows.columns, *[F.min(c).over(per_asset).alias(c) for c in cols])
 
 
 def run_sales_proximity_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -135,11 +142,16 @@ def run_assign_sales_to_zones(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def sales_price_by_zone(sales: DataFrame, zones: DataFrame) -> DataFrame:
-    """Sales count and average price per m² by city, zone and quarter."""
-    assigned = assign_sales_to_zones(sales, zones)
-    rows = located_sales(sales).join(assigned.drop("region"), ["ASSETID", "PERIOD"])
+    """Sales count and average price per m² by city, zone and quarter.
+
+    Price and area travel with each sale through the zone assignment (they
+    are part of the distinct row), so the sales are de-duplicated once and
+    never joined back."""
+    pts = located_sales(sales)
+    assigned = S.assign_zones(pts, zones, ["ASSETID", "PERIOD", "PRICE", "CONSTRUCTEDAREA"],
+                              "region", "LONGITUDE", "LATITUDE")
     ok = F.col("PRICE").isNotNull() & ~F.isnan("PRICE") & (F.col("CONSTRUCTEDAREA") > 0)
-    return rows.groupBy("region", "zone_id", "PERIOD").agg(
+    return assigned.groupBy("region", "zone_id", "PERIOD").agg(
         F.count(F.lit(1)).alias("sales"),
         F.avg(F.when(ok, F.col("PRICE") / F.col("CONSTRUCTEDAREA"))).alias("avg_price_per_sqm"),
     )

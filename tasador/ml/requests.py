@@ -24,8 +24,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     error = F.when(v.isNull(), "unparseable_body") \
         .when(~is_object, "body_not_object") \
         .when(instances.isNull(), "no_instances_array")
-    return requests.select("request_id", "received_at", "body",
-                           F.when(error.isNull(), instances).alias("instances"),
+    return requests.select("*", F.when(error.isNull(), instances).alias("instances"),
                            error.alias("body_error"))
 
 

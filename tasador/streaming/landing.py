@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tasador.functions.dates import capture_digits, capture_time
-from tasador.schemas import PAGE_ENVELOPE
+from tasador.schemas import PAGE_ENVELOPE, PAGE_LATER_FIELDS
 from tasador.sources.files import decoded_name
 from tasador.sources.tables import merge_schema
 
 CORRUPT = "_corrupt_record"
+# Types of page columns a landed table may not hold yet (a field no file had).
+KNOWN_TYPES = {f.name: f.dataType for f in list(PAGE_ENVELOPE.fields) + list(PAGE_LATER_FIELDS.fields)}
+KNOWN_TYPES.update({"readable_date": T.TimestampType(), "position": T.IntegerType()})
 BATCH_COL = "landing_batch"
 
 
@@ -112,7 +115,9 @@ def read_landed(spark: SparkSession, table: str, columns: list[str] | None = Non
         return None
     if columns:
         present = set(df.columns)
-        df = df.select(*[F.col(c) if c in present else F.lit(None).alias(c) for c in columns])
+        df = df.select(*[F.col(c) if c in present
+                         else F.lit(None).cast(KNOWN_TYPES.get(c, T.StringType())).alias(c)
+                         for c in columns])
     return df
 
 

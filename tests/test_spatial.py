@@ -90,3 +90,19 @@ def test_search_grid_steps(spark):
         if row < 8:
             a2, b2 = step[(row + 1, col)]
             assert math.isclose(_haversine(a, b, a2, b2), math.sqrt(2) * 1000, rel_tol=1e-9)
+
+
+def test_grid_search_equals_broadcast_arrays(spark):
+    path = os.path.join(data_root(), "sf0.001")
+    sales = spark.read.parquet(f"{path}/asset_sales.parquet").select("ASSETID", "PERIOD", "region",
+                                                                     "LATITUDE", "LONGITUDE")
+    pois = spark.read.parquet(f"{path}/poi_sets.parquet")
+    cols = [f"min_distance_to_{c}" for c in S.PROXIMITY_CATEGORIES]
+    arrays = S.with_nearest_poi(sales, pois, "region")
+    grid = S.with_nearest_poi(sales, pois, "region", max_broadcast_points=0)
+    a = {(r["ASSETID"], r["PERIOD"]): tuple(r[c] for c in cols) for r in arrays.collect()}
+    g = {(r["ASSETID"], r["PERIOD"]): tuple(r[c] for c in cols) for r in grid.collect()}
+    assert a.keys() == g.keys()
+    for k, va in a.items():
+        for x, y in zip(va, g[k]):
+            assert (x is None and y is None) or math.isclose(x, y, rel_tol=1e-12)

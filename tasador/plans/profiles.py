@@ -83,9 +83,11 @@ def run_populated_columns_by_alert(spark, source_dir):
 
 def attribute_key_frequencies(pages: DataFrame) -> DataFrame:
     """How many listings carry each top-level key (lower-cased, so keys that
-    differ only in case are one attribute), most frequent first."""
-    elems = pages.select(F.explode(F.from_json("elementList", "array<map<string,string>>")).alias("e"))
-    keys = elems.select(F.explode(F.array_distinct(F.transform(F.map_keys("e"), F.lower)))
+    differ only in case are one attribute), most frequent first. Every element
+    of every list that is a JSON array counts; elements that are not objects
+    carry no key."""
+    elems = pages.select(F.explode(F.from_json("elementList", "array<string>")).alias("e"))
+    keys = elems.select(F.explode(F.array_distinct(F.transform(F.json_object_keys("e"), F.lower)))
                         .alias("attribute"))
     return keys.groupBy("attribute").agg(F.count(F.lit(1)).alias("occurrences")) \
         .orderBy(F.desc("occurrences"), "attribute")

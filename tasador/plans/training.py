@@ -102,26 +102,43 @@ def saved_price_model(spark: SparkSession, source_dir: str, root: str | None = N
 
 
 def compare_price_models(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Fits every candidate on one cached split, saves each under its name,
-    and lists the held-out errors."""
+    """Fits every candidate on one stored split, saves each under its name,
+    and lists the held-out errors. Candidates with identical settings (the two
+    boosted-tree labels) are fitted once: with a fixed seed they are the same
+    model."""
     train, test = stored_split(spark, source_dir, root)
-    results = []
+    results, fitted = [], {}
     for name, est in M.candidates().items():
-        model = M.fit(train, est)
+        sig = (type(est).__name__, tuple(sorted((p.name, repr(v)) for p, v in est.extractParamMap().items())))
+        if sig not in fitted:
+            model = M.fit(train, est)
+            fitted[sig] = (model, M.regression_metrics(model.transform(test)).first())
+        model, metrics = fitted[sig]
         M.save(model, model_path(spark, f"candidate_{name}", root))
-        results.append(_metric_row(name, M.regression_metrics(model.transform(test)).first()))
+        results.append(_metric_row(name, metrics))
     return spark.createDataFrame(results, "model string, rmse double, mae double, r2 double")
 
 
 def run_compare_price_models(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = compare_price_models(spark, source_dir)
-    return write_and_reload(out, warehouse(spark), "runs", "model_comparison")
+    """Compares the candidates and stores the comparison, tagged with its source."""
+    out = compare_price_models(spark, source_dir).withColumn("source_dir", F.lit(source_dir))
+    return write_and_reload(out, warehouse(spark), "runs", "model_comparison").drop("source_dir")
+
+
+def stored_comparison(spark: SparkSession, source_dir: str) -> DataFrame | None:
+    """The stored comparison for this source, if one exists and covers every candidate."""
+    try:
+        df = spark.read.parquet(table_path(warehouse(spark), "runs", "model_comparison"))
+    except Exception:
+        return None
+    mine = df.where(F.col("source_dir") == source_dir).drop("source_dir")
+    return mine if mine.count() == len(M.candidates()) else None
 
 
 def run_select_best_price_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """The candidate with the lowest RMSE (ties by name), recorded as the
-    model to serve."""
-    results = run_compare_price_models(spark, source_dir)
+    model to serve. Reuses the stored comparison of the same source."""
+    results = stored_comparison(spark, source_dir) or run_compare_price_models(spark, source_dir)
     best = results.orderBy("rmse", "model").limit(1).select("model", "rmse")
     root = warehouse(spark)
     serving = best.withColumn("model_path", F.concat(

@@ -58,8 +58,8 @@ def merge_state(state: DataFrame | None, batch: DataFrame, batch_rows: int,
     """
     if state is None:
         return batch.select(*STATE_COLUMNS)
-    parts = max(state.rdd.getNumPartitions(), 1)
-    if parts < large_state_partitions or batch_rows > max_broadcast_rows:
+    parts = max(state.rdd.getNumPartitions(), 1) if batch_rows <= max_broadcast_rows else 0
+    if parts < large_state_partitions:
         both = state.select(*STATE_COLUMNS).unionByName(batch.select(*STATE_COLUMNS))
         return both.groupBy("property_code").agg(
             F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
@@ -74,9 +74,11 @@ def merge_state(state: DataFrame | None, batch: DataFrame, batch_rows: int,
     return updated.unionByName(fresh).coalesce(parts)
 
 
-def read_state(spark: SparkSession, path: str) -> DataFrame | None:
+def read_state(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """A stored state version; with ``schema`` the footers are not read."""
     try:
-        return spark.read.parquet(path)
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        return reader.parquet(path)
     except AnalysisException:
         return None
 
@@ -100,10 +102,11 @@ def upsert_batches(pages: DataFrame, state_root: str) -> DataFrame:
     day_list = [(r["arrival_day"], r["n"]) for r in
                 batches.groupBy("arrival_day").agg(F.count(F.lit(1)).alias("n"))
                 .orderBy("arrival_day").collect()]
-    state_path = None
+    state_path, state_schema = None, None
     for i, (day, rows) in enumerate(day_list):
         batch = batches.where(F.col("arrival_day") == F.lit(day)).drop("arrival_day")
-        merged = merge_state(read_state(spark, state_path) if state_path else None, batch, rows)
+        merged = merge_state(read_state(spark, state_path, state_schema) if state_path else None, batch, rows)
+        state_schema = merged.schema
         state_path = f"{state_root}/version={i:06d}"
         merged.write.mode("overwrite").parquet(state_path)
     if state_path is None:

@@ -264,3 +264,17 @@ SELECT property_code, min(readable_date) AS first_seen, max(readable_date) AS la
        arg_max(price, struct_pack(t := readable_date, f := file_name, p := position)) AS price,
        arg_max(status, struct_pack(t := readable_date, f := file_name, p := position)) AS status
 FROM typed GROUP BY property_code"""
+
+LISTING_TIME_ON_MARKET_SQL = "WITH " + HISTORY_CTE + """,
+per_listing AS (
+  SELECT property_code,
+         arg_min(struct_pack(municipality := municipality, district := district, operation := operation,
+                             period := period), readable_date) AS f,
+         (epoch(max(readable_date)) - epoch(min(readable_date))) / 86400.0 AS days,
+         count(*) AS captures
+  FROM history GROUP BY property_code
+)
+SELECT f.municipality AS municipality, f.district AS district, f.operation AS operation,
+       f.period AS first_period, count(*) AS listings, avg(days) AS avg_days_on_market,
+       max(days) AS max_days_on_market, avg(captures) AS avg_captures
+FROM per_listing GROUP BY ALL"""

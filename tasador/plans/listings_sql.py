@@ -278,3 +278,27 @@ SELECT f.municipality AS municipality, f.district AS district, f.operation AS op
        f.period AS first_period, count(*) AS listings, avg(days) AS avg_days_on_market,
        max(days) AS max_days_on_market, avg(captures) AS avg_captures
 FROM per_listing GROUP BY ALL"""
+
+PRICE_CUT_SHARE_BY_DISTRICT_SQL = "WITH " + HISTORY_CTE + """,
+sale AS (SELECT * FROM history WHERE operation = 'sale'),
+priced AS (
+  SELECT property_code, readable_date, price,
+         lag(price) OVER (PARTITION BY property_code ORDER BY readable_date) AS previous_price
+  FROM sale WHERE price IS NOT NULL
+),
+cuts AS (SELECT property_code, readable_date FROM priced WHERE price < previous_price)
+SELECT s.municipality, s.district, s.period, count(DISTINCT s.property_code) AS listings,
+       count(DISTINCT CASE WHEN c.property_code IS NOT NULL THEN s.property_code END) AS listings_with_cut,
+       count(DISTINCT CASE WHEN c.property_code IS NOT NULL THEN s.property_code END)::DOUBLE
+         / count(DISTINCT s.property_code) AS cut_share
+FROM sale s LEFT JOIN cuts c ON s.property_code = c.property_code AND s.readable_date = c.readable_date
+GROUP BY ALL"""
+
+SEARCH_PAGE_SATURATION_SQL = "WITH " + PAGES_CTE + r"""
+SELECT lower(trim(alertName)) AS alert_key, CAST(readable_date AS DATE) AS capture_day, count(*) AS pages,
+       count(*) FILTER (WHERE totalPages > 1) AS saturated_pages,
+       sum(CASE WHEN elementList IS NOT NULL AND json_valid(elementList) AND json_type(elementList) = 'ARRAY'
+                THEN json_array_length(elementList) END)::BIGINT AS listings_shown,
+       sum(total)::BIGINT AS matches_reported
+FROM pages WHERE regexp_matches(file_name, '_\d{14}\.json$') AND readable_date IS NOT NULL
+GROUP BY ALL"""

@@ -82,3 +82,44 @@ def run_price_model_feature_importance(spark: SparkSession, source_dir: str) ->
     weights = model.featureImportances.toArray()
     return spark.createDataFrame([(f, float(w)) for f, w in zip(FEATURES, weights)],
                                  "feature string, importance double")
+
+
+def price_cut_share_by_district(history: DataFrame) -> DataFrame:
+    """Share of sale listings with at least one price cut, per municipality,
+    district and quarter: a cut is a capture priced below the listing's
+    previous priced capture (as in the price-drop report)."""
+    from tasador.plans.listings import listing_price_drops
+
+    sale = history.where(F.col("operation") == "sale")
+    cuts = listing_price_drops(sale).select("property_code", "readable_date").withColumn("cut", F.lit(True))
+    marked = sale.join(cuts, ["property_code", "readable_date"], "left")
+    g = marked.groupBy("municipality", "district", "period").agg(
+        F.count_distinct("property_code").alias("listings"),
+        F.count_distinct(F.when(F.col("cut"), F.col("property_code"))).alias("listings_with_cut"))
+    return g.withColumn("cut_share", F.try_divide(F.col("listings_with_cut").cast("double"), F.col("listings")))
+
+
+def run_price_cut_share_by_district(spark: SparkSession, source_dir: str) -> DataFrame:
+    return price_cut_share_by_district(listing_history(read_source(spark, source_dir, "listing_pages")))
+
+
+def search_page_saturation(pages: DataFrame) -> DataFrame:
+    """Per saved search (trimmed, lower-cased) and capture day: pages, pages
+    whose search matched more than one page of 50 (only page 1 is kept),
+    listings shown and matches reported, to size what the feed drops."""
+    from tasador.functions.dates import timestamped_capture
+
+    p = pages.select(F.lower(F.trim("alertName")).alias("alert_key"),
+                     F.to_date(timestamped_capture(F.col("file_name"))).alias("capture_day"),
+                     "totalPages", "total",
+                     F.size(F.from_json("elementList", "array<string>")).alias("shown")) \
+        .where(F.col("capture_day").isNotNull())
+    return p.groupBy("alert_key", "capture_day").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.count_if(F.col("totalPages") > 1).alias("saturated_pages"),
+        F.sum(F.when(F.col("shown") >= 0, F.col("shown"))).cast("bigint").alias("listings_shown"),
+        F.sum("total").cast("bigint").alias("matches_reported"))
+
+
+def run_search_page_saturation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return search_page_saturation(read_source(spark, source_dir, "listing_pages"))

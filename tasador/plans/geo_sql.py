@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the spatial queries, written as the
+"""Result SQL (DuckDB dialect) for the spatial queries, written as the
 brute-force products the jobs avoid."""
 
 from tasador.plans.listings_sql import USABLE_CTE

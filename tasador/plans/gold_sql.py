@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the gold-table queries."""
+"""Result SQL (DuckDB dialect) for the gold-table queries."""
 
 from tasador.plans.listings_sql import HISTORY_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for ingestion: each silver table holds the
+"""Result SQL (DuckDB dialect) for ingestion: each silver table holds the
 same bag of rows as the source it was written from."""
 
 from tasador.schemas import SALES_COLUMNS

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the listing-chain queries.
+"""Result SQL (DuckDB dialect) for the listing-chain queries.
 
 Each constant states, in plain SQL over the source tables registered as views
 under their names, what the matching job returns. The tests compare the jobs

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the 2018 sales profiles, one SELECT per
+"""Result SQL (DuckDB dialect) for the 2018 sales profiles, one SELECT per
 column, generated from the declared sales columns."""
 
 from tasador.schemas import SALES_COLUMNS

@@ -66,6 +66,9 @@ def train_price_model(spark: SparkSession, source_dir: str, run_name: str = DEFA
     train, test = stored_split(spark, source_dir, root)
     model = M.fit(train, M.boosted_trees(rounds=rounds, depth=depth))
     M.save(model, model_path(spark, PRICE_MODEL, root))
+    # Record which sources the saved model was trained on.
+    spark.createDataFrame([(source_dir,)], "source_dir string").write.mode("overwrite") \
+        .parquet(model_path(spark, PRICE_MODEL + "_source", root))
     m = M.regression_metrics(model.transform(test)).first().asDict()
     m["train_rows"] = train.count()
     m["test_rows"] = test.count()
@@ -91,14 +94,18 @@ def run_record_model_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def saved_price_model(spark: SparkSession, source_dir: str, root: str | None = None):
-    """The saved boosted-trees model, training it first if none is stored."""
+    """The saved boosted-trees model of these sources, training it first if
+    none is stored (or the stored one was trained on other sources)."""
     path = model_path(spark, PRICE_MODEL, root)
     try:
-        return M.load(path)
+        trained_on = spark.read.parquet(model_path(spark, PRICE_MODEL + "_source", root)).first()[0]
+        if trained_on == source_dir:
+            return M.load(path)
     except Exception:
-        # Nothing saved yet (or an unreadable folder): fit and save it now.
-        train_price_model(spark, source_dir, root=root)
-        return M.load(path)
+        pass
+    # Nothing usable saved yet: fit and save it now.
+    train_price_model(spark, source_dir, root=root)
+    return M.load(path)
 
 
 def compare_price_models(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

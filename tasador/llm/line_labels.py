@@ -139,19 +139,19 @@ def _judge(text: bytes, model: LineModel, min_content: float) -> tuple:
 def fit_line_model(docs: DataFrame, labels: DataFrame, max_rows: int = 2000, max_lines: int = 64,
                    id_col: str = "doc_id", text_col: str = "text") -> LineModel:
     """A model from labelled documents: ``labels`` has their ids and ``good``, 1 or 0.
-    It is fitted to ``max_rows`` of those with up to ``max_lines`` lines at most, the
-    ones whose ids have the smallest hashes."""
+    It is fitted to ``max_rows`` of them at most, those whose ids have the smallest hashes,
+    without texts of ``max_lines`` lines or more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [[x for line in _lines(t) for x in line_features(*line)] for t in textstats.text_bytes(batch.column(0))]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), batch.column(1)], ["x", "good"])
 
-    known = labels.select(F.col(id_col).alias("label_id"), F.col("good").cast("int").alias("good")).where("good is not null")
+    known = (labels.select(F.col(id_col).alias("label_id"), F.col("good").cast("int").alias("good")).where("good is not null")
+             .orderBy(F.xxhash64("label_id"), "label_id").limit(max_rows))
     short = F.length(F.col(text_col)) - F.length(F.replace(F.col(text_col), F.lit("\n"))) < max_lines
-    chosen = docs.where(short).join(known, F.col(id_col) == F.col("label_id")).select(text_col, "good", "label_id")
-    rows = (chosen.orderBy(F.xxhash64("label_id"), "label_id").limit(max_rows).select(text_col, "good")
-            .mapInArrow(run, "x array<double>, good int").toArrow().to_pylist())
+    chosen = docs.where(short).join(known, F.col(id_col) == F.col("label_id")).select(text_col, "good")
+    rows = chosen.mapInArrow(run, "x array<double>, good int").toArrow().to_pylist()
     rows = [r for r in rows if r["x"]]
     return fit_lines([np.array(r["x"]).reshape(-1, N_FEATURES) for r in rows], np.array([r["good"] for r in rows]))
 

@@ -1,19 +1,17 @@
 """Column expressions: capture times and periods, distances, text helpers."""
 
 from tasador.functions.dates import (
-    capture_digits, capture_time, month_period, period_quarter, period_year,
-    quarter_end_of_period, quarter_end_period, timestamped_capture, with_file_timestamp,
+    capture_digits, capture_time, period_quarter, period_year,
+    quarter_end_period, timestamped_capture,
 )
 from tasador.functions.geo import displace, distance_m, haversine_m, planar_distance_m, point_in_ring
 from tasador.functions.text import (
-    clean_flag, dedupe_names, element_prefixes, fragment_key, fragment_value,
-    plain_decimal, sanitize_name, split_head_tail,
+    clean_flag, dedupe_names, plain_decimal, sanitize_name, strip_space,
 )
 
 __all__ = [
-    "capture_digits", "capture_time", "month_period", "period_quarter", "period_year",
-    "quarter_end_of_period", "quarter_end_period", "timestamped_capture", "with_file_timestamp",
+    "capture_digits", "capture_time", "period_quarter", "period_year",
+    "quarter_end_period", "timestamped_capture",
     "displace", "distance_m", "haversine_m", "planar_distance_m", "point_in_ring",
-    "clean_flag", "dedupe_names", "element_prefixes", "fragment_key", "fragment_value",
-    "plain_decimal", "sanitize_name", "split_head_tail",
+    "clean_flag", "dedupe_names", "plain_decimal", "sanitize_name", "strip_space",
 ]

@@ -37,36 +37,12 @@ def timestamped_capture(file_name: Column | str) -> Column:
     return F.when(name.rlike(TIMESTAMPED_NAME), capture_time(capture_digits(name)))
 
 
-def with_file_timestamp(df, name_col: str = "file_name",
-                        digits_col: str = "extracted_date",
-                        time_col: str = "readable_date"):
-    """Adds the capture digits and the parsed capture time of each page file."""
-    return df.withColumns({
-        digits_col: capture_digits(name_col),
-        time_col: capture_time(capture_digits(name_col)),
-    })
-
-
-def month_period(ts: Column | str) -> Column:
-    """Timestamp to ``yyyyMM`` text."""
-    return F.date_format(_col(ts), "yyyyMM")
-
-
 def quarter_end_period(ts: Column | str) -> Column:
     """The calendar quarter's last month of a timestamp, as ``yyyyMM`` text."""
     t = _col(ts)
     return (F.year(t) * 100 + F.quarter(t) * 3).cast("string")
 
 
-def quarter_end_of_period(period: Column | str) -> Column:
-    """Moves a ``yyyyMM`` month to its quarter's last month."""
-    p = _col(period).try_cast("int")
-    year = F.floor(p / 100)
-    month = p % 100
-    return F.when((month >= 1) & (month <= 12),
-                  (year * 100 + F.ceil(month / 3) * 3).cast("string"))
-
-
 def period_year(period: Column | str) -> Column:
     """Year of a ``yyyyMM`` period: its first four digits."""
     return F.substring(_col(period), 1, 4).try_cast("int")

@@ -39,37 +39,11 @@ def sanitize_name_col(name: Column | str) -> Column:
     return F.regexp_replace(c, r"[ ;{}(),\n\t=]", "_")
 
 
-def fragment_key(text: Column | str) -> Column:
-    """The lower-cased first word before the first double quote."""
-    head = F.regexp_extract(_col(text), r'^[^"]*', 0)
-    return F.lower(F.split(head, " ").getItem(0))
-
-
-def fragment_value(text: Column | str) -> Column:
-    """Loose value of a ``key: value`` fragment: drops the prefix up to the
-    first colon, then quotes and braces, then one more prefix if a colon
-    remains. Meant for loose key-value text; JSON is parsed instead."""
-    v = F.regexp_replace(_col(text), r"^[^:]*:\s*", "")
-    v = F.translate(v, '"{}', "")
-    return F.when(v.contains(":"), F.regexp_replace(v, r"^[^:]*:\s*", "")).otherwise(v)
-
-
 def clean_flag(text: Column | str) -> Column:
     """A flag written with stray commas or ``]`` as a boolean."""
     return F.trim(F.translate(_col(text), ",]", "")).try_cast("boolean")
 
 
-def split_head_tail(text: Column | str, sep: str) -> tuple[Column, Column]:
-    """The first piece and the remaining pieces (as an array) of a split."""
-    parts = F.split(_col(text), sep, -1)
-    return F.get(parts, 0), F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
-
-
-def element_prefixes(arr: Column | str, sep: str) -> Column:
-    """The leading piece of every element of a string array."""
-    return F.transform(_col(arr), lambda x: F.substring_index(x, sep, 1))
-
-
 def to_int_strict(text: Column) -> Column:
     """Text to int: plain integers, or whole-valued decimals such as ``2.0``."""
     d = text.try_cast("double")
@@ -77,13 +51,19 @@ def to_int_strict(text: Column) -> Column:
                       F.when((d == F.floor(d)) & (F.abs(d) < 2147483648.0), d.cast("int")))
 
 
+def strip_space(text: Column | str) -> Column:
+    """The text without white space of any kind at its ends."""
+    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+
+
 def plain_decimal(x: Column) -> Column:
-    """A double as decimal text with at least one fractional digit
+    """A double as decimal text with at least one fractional digit and no exponent
     (``2.5E7`` becomes ``25000000.0``); NaN and infinities by name."""
     s = x.cast("string")
-    expanded = s.try_cast("decimal(38,18)").cast("string")
-    expanded = F.regexp_replace(F.regexp_replace(expanded, "0+$", ""), r"\.$", ".0")
-    return F.when(x.isNull(), F.lit(None).cast("string")) \
-        .when(F.isnan(x), F.lit("NaN")) \
-        .when(s.contains("E") & expanded.isNotNull(), expanded) \
-        .otherwise(s)
+    sign, whole, fraction, power = (F.regexp_extract(s, r"^(-?)(\d)\.(\d*?)0*E(-?\d+)$", i) for i in range(1, 5))
+    power = F.coalesce(power.try_cast("int"), F.lit(0))
+    rest = F.substring(fraction, power + 1, F.length(fraction))
+    large = F.concat(sign, whole, F.rpad(F.substring(fraction, F.lit(1), power), power, "0"), F.lit("."),
+                     F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), whole, fraction)
+    return F.when(s.contains("E"), F.when(power < 0, small).otherwise(large)).otherwise(s)

@@ -70,14 +70,3 @@ def union_vintages(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
-
-
-def gold_rows(history: DataFrame, sales: DataFrame, region: str = "Madrid",
-              with_vintage: bool = False) -> DataFrame:
-    """Both vintages, duplicates kept; optionally tagged with ``vintage``."""
-    new = gold_from_history(history, province=region)
-    old = gold_from_sales(sales, region=region)
-    if with_vintage:
-        new = new.withColumn("vintage", F.lit("2024"))
-        old = old.withColumn("vintage", F.lit("2018"))
-    return union_vintages([new, old])

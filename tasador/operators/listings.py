@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tasador.functions.dates import (
     TIMESTAMPED_NAME, capture_digits, capture_time, quarter_end_period,
 )
 from tasador.functions.text import to_int_strict
-from tasador.schemas import LISTING_ARRAY, LISTING_COLUMNS, LISTING_COLUMN_NAMES
+from tasador.schemas import LISTING_COLUMNS, LISTING_COLUMN_NAMES, LISTING_PARSE
 
 
 def land_keys(pages: DataFrame) -> DataFrame:
@@ -27,16 +28,26 @@ def land_keys(pages: DataFrame) -> DataFrame:
     })
 
 
+def _wrapped(text: Column, schema: str | T.StructType) -> Column:
+    """Field ``a`` of an object whose only value is the text. A lone object and text after
+    the array make the whole invalid, which a bare array's parser lets pass."""
+    return F.from_json(F.concat(F.lit('{"a":'), text, F.lit("}")), schema)["a"]
+
+
 def json_array_elements(text: Column) -> Column:
     """Each element of a JSON array as JSON text; NULL unless the text is a
     JSON array."""
-    return F.from_json(text, "array<string>")
+    return _wrapped(text, "a array<string>")
 
 
-def typed_elements(text: Column) -> Column:
-    """The listing objects of a page, parsed with the listing schema.
-    NULL unless the text is a JSON array whose elements are all objects."""
-    return F.from_json(text, LISTING_ARRAY)
+def typed_elements(text: Column, fields: set[str] | None = None) -> Column:
+    """The listing objects of a page, parsed with the listing schema, or only
+    the given fields of it. NULL unless the text is a JSON array whose elements
+    are all objects."""
+    kept = [f for f in LISTING_PARSE.fields if fields is None or f.name in fields]
+    parsed = _wrapped(text, T.StructType([T.StructField("a", T.ArrayType(T.StructType(kept)))]))
+    # The outer array names the parsed one, so that it is parsed once.
+    return F.transform(F.array(parsed), lambda a: F.when(F.forall(a, lambda e: e.isNotNull()), a))[0]
 
 
 def is_timestamped(file_name: Column) -> Column:
@@ -75,12 +86,13 @@ def typed_sightings(pages: DataFrame, columns: list[str] | None = None) -> DataF
     objects. Output: ``file_name``, ``extracted_date``, ``readable_date``,
     ``position`` and the chosen listing columns (all by default).
     """
-    wanted = set(columns or LISTING_COLUMN_NAMES) | {"property_code"}
+    wanted = set(LISTING_COLUMN_NAMES if columns is None else columns) | {"property_code"}
+    fields = {path.split(".")[0] for name, path, _ in LISTING_COLUMNS if name in wanted}
     usable = land_keys(pages.select("file_name", "elementList")) \
         .where(F.col("file_name").rlike(TIMESTAMPED_NAME) & F.col("readable_date").isNotNull())
     exploded = usable.select(
         "file_name", "extracted_date", "readable_date",
-        F.posexplode(typed_elements(F.col("elementList"))).alias("position", "e"),
+        F.posexplode(typed_elements(F.col("elementList"), fields)).alias("position", "e"),
     )
     typed = [
         _typed_value(F.col("e." + path), kind).alias(name)
@@ -91,28 +103,28 @@ def typed_sightings(pages: DataFrame, columns: list[str] | None = None) -> DataF
 
 def apply_listing_defaults(df: DataFrame) -> DataFrame:
     """NULL ``exterior`` and parking flag mean false."""
-    return df.withColumns({
-        "exterior": F.coalesce(F.col("exterior"), F.lit(False)),
-        "isparkingspaceincludedinprice": F.coalesce(F.col("isparkingspaceincludedinprice"), F.lit(False)),
-    })
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(False))
+                           for c in ("exterior", "isparkingspaceincludedinprice") if c in df.columns})
 
 
-def listing_history(pages: DataFrame) -> DataFrame:
-    """One cleaned row per listing and capture, with its quarter ``period``.
+def listing_history(pages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One cleaned row per listing and capture, with its quarter ``period`` and the
+    chosen listing columns (all by default); only those are parsed and shuffled.
 
     When a listing appears several times in one capture (repeated in a page,
     or in overlapping circles), the sighting from the smallest file name, then
     the lowest position, wins. The pick is a grouped ``min_by`` so that it is
     combined map-side before the shuffle, even for a hot listing.
     """
-    s = typed_sightings(pages)
-    values = F.struct(*[F.col(c) for c in LISTING_COLUMN_NAMES if c != "property_code"],
+    names = [c for c in LISTING_COLUMN_NAMES if columns is None or c in columns or c == "property_code"]
+    s = typed_sightings(pages, names)
+    values = F.struct(*[F.col(c) for c in names if c != "property_code"],
                       F.col("readable_date"))
     picked = s.groupBy("property_code", "extracted_date").agg(
         F.min_by(values, F.struct("file_name", "position")).alias("v"))
     flat = picked.select("property_code", "v.*", "extracted_date")
     out = apply_listing_defaults(flat).withColumn("period", quarter_end_period("readable_date"))
-    return out.select(*LISTING_COLUMN_NAMES, "extracted_date", "readable_date", "period")
+    return out.select(*names, "extracted_date", "readable_date", "period")
 
 
 def latest_known(col: str, order: Column) -> Column:

@@ -240,12 +240,3 @@ def populated_columns_by_group(df: DataFrame, group: str, columns: list[str]) ->
                               *[F.count(_c(c)).alias(f"n{i}") for i, c in enumerate(present)])
     filled = sum((F.when(F.col(f"n{i}") > 0, 1).otherwise(0) for i in range(len(present))), F.lit(0))
     return g.select(group, "pages", filled.cast("int").alias("populated_columns"))
-
-
-def key_frequencies(texts: DataFrame, col: str) -> DataFrame:
-    """Counts the lower-cased words before the first double quote of each
-    text, most frequent first (ties by word)."""
-    head = F.regexp_extract(F.col(col), r'^[^"]*', 0)
-    words = texts.select(F.explode(F.split(head, " ")).alias("word")) \
-        .select(F.lower("word").alias("word")).where(F.col("word") != "")
-    return words.groupBy("word").count().orderBy(F.desc("count"), "word")

@@ -10,10 +10,14 @@ from tasador.operators.listings import listing_history
 from tasador.session import warehouse
 from tasador.sources.tables import read_source, write_and_reload
 
+#: What the gold table takes from the listing history.
+HISTORY_COLUMNS = ["operation", "province", "bathrooms", "isparkingspaceincludedinprice", "latitude", "longitude",
+                   "price", "rooms", "size"]
+
 
 def gold_inputs(spark: SparkSession, source_dir: str, region: str = "Madrid"):
     """The two gold sides, computed from the sources: (2024, 2018)."""
-    history = listing_history(read_source(spark, source_dir, "listing_pages"))
+    history = listing_history(read_source(spark, source_dir, "listing_pages"), HISTORY_COLUMNS)
     sales = read_source(spark, source_dir, "asset_sales")
     return G.gold_from_history(history, province=region), G.gold_from_sales(sales, region=region)
 

@@ -49,11 +49,3 @@ def ingest_open_statistics(spark: SparkSession, stats_root: str, names: list[str
     cells.write.mode("overwrite").partitionBy("dataset").parquet(path)
     stored = spark.read.parquet(path)
     return stored.select("dataset", "line_number", "column_name", "value")
-
-
-def wide_dataset(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    """One stored statistics dataset back in its wide shape, columns in header order."""
-    cells = spark.read.parquet(table_path(root, "silver", "open_statistics")) \
-        .where(F.col("dataset") == dataset)
-    names = [r["column_name"] for r in cells.select("column_name").distinct().collect()]
-    return cells.groupBy("line_number").pivot("column_name", names).agg(F.first("value"))

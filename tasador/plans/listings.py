@@ -60,7 +60,7 @@ def listing_price_drops(history: DataFrame) -> DataFrame:
 
 
 def run_listing_price_drops(spark: SparkSession, source_dir: str) -> DataFrame:
-    return listing_price_drops(L.listing_history(pages(spark, source_dir)))
+    return listing_price_drops(L.listing_history(pages(spark, source_dir), ["price"]))
 
 
 def new_listings_per_period(history: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def new_listings_per_period(history: DataFrame) -> DataFrame:
 
 
 def run_new_listings_per_period(spark: SparkSession, source_dir: str) -> DataFrame:
-    return new_listings_per_period(L.listing_history(pages(spark, source_dir)))
+    return new_listings_per_period(L.listing_history(pages(spark, source_dir), ["operation"]))
 
 
 def district_price_summary(history: DataFrame) -> DataFrame:
@@ -87,7 +87,8 @@ def district_price_summary(history: DataFrame) -> DataFrame:
 
 
 def run_district_price_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return district_price_summary(L.listing_history(pages(spark, source_dir)))
+    return district_price_summary(L.listing_history(
+        pages(spark, source_dir), ["municipality", "district", "operation", "price", "size"]))
 
 
 def approx_district_price_quantiles(snapshot: DataFrame, accuracy: int = 10000) -> DataFrame:

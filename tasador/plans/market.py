@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasador.operators import spatial as S
-from tasador.operators.listings import listing_history, listing_snapshot
-from tasador.schemas import FEATURES
+from tasador.functions.text import strip_space
+from tasador.operators.listings import json_array_elements, listing_history, listing_snapshot
+from tasador.schemas import FEATURES, LABEL
 from tasador.sources.tables import read_source
 
 
@@ -31,7 +32,8 @@ def listing_time_on_market(history: DataFrame) -> DataFrame:
 
 
 def run_listing_time_on_market(spark: SparkSession, source_dir: str) -> DataFrame:
-    return listing_time_on_market(listing_history(read_source(spark, source_dir, "listing_pages")))
+    return listing_time_on_market(listing_history(
+        read_source(spark, source_dir, "listing_pages"), ["municipality", "district", "operation"]))
 
 
 def rental_yield_by_district(snapshot: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -74,14 +76,18 @@ def run_listings_per_zone(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_price_model_feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Feature importances of the saved boosted-trees price model, which is
-    trained from the sources first if none is stored."""
-    from tasador.plans.training import saved_price_model
+    """How much the saved price model needs each feature: its share of the extra held-out
+    error that arises when a feature is replaced by its average."""
+    from tasador.plans.training import held_out_rows, saved_price_model
 
-    model = saved_price_model(spark, source_dir).stages[-1]
-    weights = model.featureImportances.toArray()
-    return spark.createDataFrame([(f, float(w)) for f, w in zip(FEATURES, weights)],
-                                 "feature string, importance double")
+    model, rows = saved_price_model(spark, source_dir), held_out_rows(spark, source_dir)
+    means = rows.agg(*[F.avg(f).alias(f) for f in FEATURES]).first()
+    error = F.sqrt(F.avg(F.pow(F.col("prediction") - F.col(LABEL), 2)))
+    base = model.transform(rows).agg(error).first()[0] or 0.0
+    extra = {f: max(0.0, (model.transform(rows.withColumn(f, F.lit(means[f]))).agg(error).first()[0] or 0.0) - base)
+             for f in FEATURES}
+    total = sum(extra.values()) or 1.0
+    return spark.createDataFrame([(f, e / total) for f, e in extra.items()], "feature string, importance double")
 
 
 def price_cut_share_by_district(history: DataFrame) -> DataFrame:
@@ -100,7 +106,8 @@ def price_cut_share_by_district(history: DataFrame) -> DataFrame:
 
 
 def run_price_cut_share_by_district(spark: SparkSession, source_dir: str) -> DataFrame:
-    return price_cut_share_by_district(listing_history(read_source(spark, source_dir, "listing_pages")))
+    return price_cut_share_by_district(listing_history(
+        read_source(spark, source_dir, "listing_pages"), ["municipality", "district", "operation", "price"]))
 
 
 def search_page_saturation(pages: DataFrame) -> DataFrame:
@@ -109,10 +116,10 @@ def search_page_saturation(pages: DataFrame) -> DataFrame:
     listings shown and matches reported, to size what the feed drops."""
     from tasador.functions.dates import timestamped_capture
 
-    p = pages.select(F.lower(F.trim("alertName")).alias("alert_key"),
+    p = pages.select(F.lower(strip_space("alertName")).alias("alert_key"),
                      F.to_date(timestamped_capture(F.col("file_name"))).alias("capture_day"),
                      "totalPages", "total",
-                     F.size(F.from_json("elementList", "array<string>")).alias("shown")) \
+                     F.size(json_array_elements(F.col("elementList"))).alias("shown")) \
         .where(F.col("capture_day").isNotNull())
     return p.groupBy("alert_key", "capture_day").agg(
         F.count(F.lit(1)).alias("pages"),

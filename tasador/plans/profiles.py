@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasador.operators import profile as P
+from tasador.operators.listings import json_array_elements
 from tasador.operators.listings import land_keys
 from tasador.schemas import ENVELOPE_COLUMNS
 from tasador.session import warehouse
@@ -86,7 +87,7 @@ def attribute_key_frequencies(pages: DataFrame) -> DataFrame:
     differ only in case are one attribute), most frequent first. Every element
     of every list that is a JSON array counts; elements that are not objects
     carry no key."""
-    elems = pages.select(F.explode(F.from_json("elementList", "array<string>")).alias("e"))
+    elems = pages.select(F.explode(json_array_elements(F.col("elementList"))).alias("e"))
     keys = elems.select(F.explode(F.array_distinct(F.transform(F.json_object_keys("e"), F.lower)))
                         .alias("attribute"))
     return keys.groupBy("attribute").agg(F.count(F.lit(1)).alias("occurrences")) \

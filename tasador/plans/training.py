@@ -6,6 +6,7 @@ starts from a scan instead of re-parsing the listing feed on every pass.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,11 @@ def stored_split(spark: SparkSession, source_dir: str, root: str | None = None):
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 
+def held_out_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The test side of the current gold rows; writes no table."""
+    return MF.assign_split(MF.training_rows(gold_table(spark, source_dir))).where(F.col("split") == "test")
+
+
 def run_price_split_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train or test side of every gold listing, by a stable hash of its id."""
     ids = gold_table(spark, source_dir).select("listing_id").distinct()
@@ -101,7 +107,7 @@ def saved_price_model(spark: SparkSession, source_dir: str, root: str | None = N
         trained_on = spark.read.parquet(model_path(spark, PRICE_MODEL + "_source", root)).first()[0]
         if trained_on == source_dir:
             return M.load(path)
-    except Exception:
+    except AnalysisException:  # no model yet
         pass
     # Nothing usable saved yet: fit and save it now.
     train_price_model(spark, source_dir, root=root)
@@ -132,20 +138,10 @@ def run_compare_price_models(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_and_reload(out, warehouse(spark), "runs", "model_comparison").drop("source_dir")
 
 
-def stored_comparison(spark: SparkSession, source_dir: str) -> DataFrame | None:
-    """The stored comparison for this source, if one exists and covers every candidate."""
-    try:
-        df = spark.read.parquet(table_path(warehouse(spark), "runs", "model_comparison"))
-    except Exception:
-        return None
-    mine = df.where(F.col("source_dir") == source_dir).drop("source_dir")
-    return mine if mine.count() == len(M.candidates()) else None
-
-
 def run_select_best_price_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """The candidate with the lowest RMSE (ties by name), recorded as the
-    model to serve. Reuses the stored comparison of the same source."""
-    results = stored_comparison(spark, source_dir) or run_compare_price_models(spark, source_dir)
+    model to serve. Candidates are always compared on the current rows."""
+    results = run_compare_price_models(spark, source_dir)
     best = results.orderBy("rmse", "model").limit(1).select("model", "rmse")
     root = warehouse(spark)
     serving = best.withColumn("model_path", F.concat(
@@ -156,7 +152,7 @@ def run_select_best_price_model(spark: SparkSession, source_dir: str) -> DataFra
 def run_model_error_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out error of the saved model per period."""
     model = saved_price_model(spark, source_dir)
-    _, test = stored_split(spark, source_dir)
+    test = held_out_rows(spark, source_dir)
     err = F.col("prediction") - F.col(LABEL)
     return model.transform(test).groupBy("period").agg(
         F.count(F.lit(1)).alias("rows"),

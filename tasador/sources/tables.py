@@ -25,12 +25,6 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, layer: str, name: str,
-               fmt: str = "parquet") -> DataFrame:
-    """Scans a stored table."""
-    return spark.read.format(fmt).load(table_path(root, layer, name))
-
-
 def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
     """The schema of the table at ``path``, or None if there is none yet.
     Reads only Parquet footers."""
@@ -51,12 +45,25 @@ def overwrite_table(df: DataFrame, root: str, layer: str, name: str,
     return path
 
 
+#: Number types, each able to hold the values of those before it.
+WIDENING = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType(), T.FloatType(), T.DoubleType()]
+
+
+def _wider(stored: T.DataType, new: T.DataType) -> T.DataType:
+    both = {stored, new}
+    if not both <= set(WIDENING):
+        return stored
+    return T.DoubleType() if both == {T.LongType(), T.FloatType()} else max(both, key=WIDENING.index)
+
+
 def merge_schema(stored: T.StructType | None, incoming: T.StructType) -> T.StructType:
-    """Stored columns first, with their stored types; new columns appended.
+    """Stored columns first, with their stored types unless a new number needs a
+    wider one; new columns appended.
     Names match ignoring case, as Spark resolves them."""
     if stored is None:
         return incoming
-    fields = list(stored.fields)
+    new = {f.name.lower(): f.dataType for f in incoming.fields}
+    fields = [T.StructField(f.name, _wider(f.dataType, new.get(f.name.lower(), f.dataType))) for f in stored.fields]
     known = {f.name.lower() for f in fields}
     fields += [f for f in incoming.fields if f.name.lower() not in known]
     return T.StructType(fields)
@@ -79,7 +86,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 def overwrite_evolving(df: DataFrame, root: str, layer: str, name: str,
                        partition_by: list[str] | None = None) -> str:
     """Replaces all rows and merges the schema: new columns are added, and
-    columns only the stored table had stay as NULL. A stored type never changes."""
+    columns only the stored table had stay as NULL. A stored type changes only to a wider number."""
     spark = df.sparkSession
     path = table_path(root, layer, name)
     merged = merge_schema(stored_schema(spark, path), df.schema)

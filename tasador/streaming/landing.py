@@ -29,6 +29,8 @@ CORRUPT = "_corrupt_record"
 KNOWN_TYPES = {f.name: f.dataType for f in list(PAGE_ENVELOPE.fields) + list(PAGE_LATER_FIELDS.fields)}
 KNOWN_TYPES.update({"readable_date": T.TimestampType(), "position": T.IntegerType()})
 BATCH_COL = "landing_batch"
+#: A file may arrive any time after newer ones; by default those over a week older are skipped.
+ANY_AGE = "36500d"
 
 
 def page_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
@@ -38,7 +40,7 @@ def page_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
     full = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
     reader = spark.readStream.schema(full).option("multiLine", True) \
         .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT) \
-        .option("pathGlobFilter", "*.json")
+        .option("pathGlobFilter", "*.json").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.json(landing_dir)

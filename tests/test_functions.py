@@ -53,9 +53,15 @@ def test_integer_and_flag_casts(spark):
 
 
 def test_plain_decimal(spark):
-    rows = [(25000000.0,), (1.5e-05,), (3634.6154,), (float("nan"),), (None,), (-0.5,)]
+    rows = [(25000000.0,), (1.5e-05,), (3634.6154,), (float("nan"),), (None,), (-0.5,), (1.5e-20,), (-3e25,), (1.2345678e9,),
+            (12345678.75,)]
     got = _one(spark, text.plain_decimal(F.col("x")), rows, "x double")
-    assert got == ["25000000.0", "0.000015", "3634.6154", "NaN", None, "-0.5"]
+    assert got == ["25000000.0", "0.000015", "3634.6154", "NaN", None, "-0.5", "0." + "0" * 19 + "15",
+                   "-3" + "0" * 25 + ".0", "1234567800.0", "12345678.75"]
+
+
+def test_space_of_any_kind_is_stripped(spark):
+    assert _one(spark, text.strip_space("s"), [("\t a b\n ",), ("",), (None,)], "s string") == ["a b", "", None]
 
 
 def test_header_names():
@@ -64,14 +70,6 @@ def test_header_names():
     assert cleaned == ["Región__nombre_", "a_b", "a_b_2", "Valor_miles_€", "Hogares__número", "x_y", "Total"]
 
 
-def test_loose_fragments(spark):
-    rows = [('address": "Calle Uno, 5: bajo"',), ('price":300000.0',), ('detailedType":{"typology":"flat"',)]
-    keys = _one(spark, text.fragment_key("s"), rows, "s string")
-    vals = _one(spark, text.fragment_value("s"), rows, "s string")
-    assert keys == ["address", "price", "detailedtype"]
-    assert vals == ["bajo", "300000.0", "flat"]
-
-
 def test_planar_distance_of_a_hundredth_degree(spark):
     d = _one(spark, geo.planar_distance_m(F.col("a"), F.col("b"), F.col("a") + 0.01, F.col("b")),
              [(40.4, -3.7)], "a double, b double")[0]

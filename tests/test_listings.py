@@ -107,3 +107,42 @@ def test_quarantine_reasons_in_order(spark):
         "properties_1_2_1000_homes_sale_20240906100000.json": "no_code",
         "properties_1_2_1000_homes_sale_20240907100000.json": "bad_json",
     }
+
+
+def test_only_whole_arrays_of_objects_are_usable(spark):
+    # Made-up lists: a lone object, a null among the objects, text after the array, and a good one.
+    lists = ['{"propertyCode": "1"}', '[null, {"propertyCode": "2"}]', '[{"propertyCode": "3"}] x', '[{"propertyCode": "4"}]']
+    pages = spark.createDataFrame([(f"properties_1_2_1000_homes_sale_2024080110000{i}.json", s) for i, s in enumerate(lists)],
+                                  "file_name string, elementList string")
+    assert [r["property_code"] for r in L.listing_history(pages, ["price"]).collect()] == ["4"]
+    assert {r["file_name"][-6] for r in monitoring.quarantine_bad_pages(pages).collect()} == {"0", "1", "2"}
+    assert {r["property_code"] for r in L.explode_page_listings(pages).collect()} == {None, "2", "4"}
+
+
+def test_history_reads_only_the_named_columns(spark):
+    small, whole = L.listing_history(_pages(spark), ["price"]), L.listing_history(_pages(spark))
+    assert small.columns == ["property_code", "price", "extracted_date", "readable_date", "period"]
+    assert sorted(map(str, small.collect())) == sorted(map(str, whole.select(*small.columns).collect()))
+
+
+def test_names_that_differ_in_case_are_one_attribute(spark, tmp_path):
+    pages = spark.createDataFrame([("properties_1_2_1000_homes_sale_20240801100000.json",
+                                    '[{"propertyCode": "1", "Price": 5, "price": 6}]')], "file_name string, elementList string")
+    rows = A.listing_attributes(pages, lambda depth: str(tmp_path / str(depth))).collect()
+    assert sorted(r["attribute_path"] for r in rows) == ["price", "propertycode"]
+
+
+def test_fragments_are_read_from_broken_text(spark):
+    text = '{"propertyCode": "1", "Address": "Calle Uno, 5: bajo", "price":300000.0, "detailedType":{"typology":"flat"'
+    rows = spark.createDataFrame([("f", 0, "1", text)], "file_name string, position int, property_code string, listing string")
+    assert [(r["fragment_key"], r["fragment_value"]) for r in A.fragments(rows).orderBy("fragment_index").collect()] == [
+        ("propertycode", "1"), ("address", "Calle Uno, 5: bajo"), ("price", "300000.0"), ("typology", "flat")]
+
+
+def test_an_empty_alert_name_has_its_own_folder(spark, tmp_path):
+    source, root = str(tmp_path / "source"), str(tmp_path / "tables")
+    spark.createDataFrame([("a", ""), ("b", None), ("c", "x")], "file_name string, alertName string") \
+        .write.parquet(source + "/listing_pages.parquet")
+    assert {r["group_rows"] for r in monitoring.run_split_pages_by_alert(spark, source, root).collect()} == {1}
+    folders = [f for f in os.listdir(root + "/silver/pages_by_alert") if f.startswith("alert")]
+    assert len(folders) == 3

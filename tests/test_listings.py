@@ -146,3 +146,9 @@ def test_an_empty_alert_name_has_its_own_folder(spark, tmp_path):
     assert {r["group_rows"] for r in monitoring.run_split_pages_by_alert(spark, source, root).collect()} == {1}
     folders = [f for f in os.listdir(root + "/silver/pages_by_alert") if f.startswith("alert")]
     assert len(folders) == 3
+
+
+def test_fragments_of_a_long_text(spark):
+    text = '"a": "' + "x\\n" * 50_000 + '"'
+    rows = spark.createDataFrame([("f", 0, "1", text)], "file_name string, position int, property_code string, listing string")
+    assert A.fragments(rows).select(F.length("fragment_value")).first()[0] == 150_000

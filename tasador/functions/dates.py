@@ -37,6 +37,13 @@ def timestamped_capture(file_name: Column | str) -> Column:
     return F.when(name.rlike(TIMESTAMPED_NAME), capture_time(capture_digits(name)))
 
 
+def wall_seconds(ts: Column | str) -> Column:
+    """Seconds on the wall clock since 1970, so that a difference of two doesn't
+    depend on the session's time zone or its summer time."""
+    t = _col(ts)
+    return F.unix_date(F.to_date(t)).cast("bigint") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+
 def quarter_end_period(ts: Column | str) -> Column:
     """The calendar quarter's last month of a timestamp, as ``yyyyMM`` text."""
     t = _col(ts)

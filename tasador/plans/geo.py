@@ -65,11 +65,7 @@ def run_listing_poi_proximity(spark: SparkSession, source_dir: str, region: str
 def run_pairwise_poi_distances(spark: SparkSession, source_dir: str, region: str = "Madrid") -> DataFrame:
     """Every distinct sale of the region with coordinates, paired with every
     POI of the region."""
-    sales = read_source(spark, source_dir, "asset_sales").where(F.col("region") == region) \
-        .dropDuplicates()
-    sales = sales.where(F.col("LATITUDE").isNotNull() & ~F.isnan("LATITUDE")
-                        & F.col("LONGITUDE").isNotNull() & ~F.isnan("LONGITUDE")) \
-        .select("ASSETID", "PERIOD", "region", "LATITUDE", "LONGITUDE")
+    sales = located_sales(read_source(spark, source_dir, "asset_sales").where(F.col("region") == region))
     pois = S.poi_points(read_source(spark, source_dir, "poi_sets"), region) \
         .withColumn("poi_region", F.lit(region))
     pairs = S.pairwise_distances(sales, pois, "region", "poi_region", "LATITUDE", "LONGITUDE")
@@ -123,11 +119,13 @@ def run_radius_listing_search(spark: SparkSession, source_dir: str) -> DataFrame
                                  read_source(spark, source_dir, "listing_pages"))
 
 
-def located_sales(sales: DataFrame) -> DataFrame:
-    """Distinct sales with usable coordinates."""
-    return sales.dropDuplicates().where(
-        F.col("LATITUDE").isNotNull() & ~F.isnan("LATITUDE")
-        & F.col("LONGITUDE").isNotNull() & ~F.isnan("LONGITUDE"))
+def located_sales(sales: DataFrame, *values: str) -> DataFrame:
+    """Each asset's sale in each period once, with its city, coordinates and the named
+    columns; sales without usable coordinates are left out. Only these columns are
+    read and shuffled: sales that agree in asset and period are copies."""
+    x, y = F.col("LONGITUDE"), F.col("LATITUDE")
+    return sales.select("ASSETID", "PERIOD", "region", "LATITUDE", "LONGITUDE", *values) \
+        .where(x.isNotNull() & ~F.isnan(x) & y.isNotNull() & ~F.isnan(y)).dropDuplicates(["ASSETID", "PERIOD"])
 
 
 def assign_sales_to_zones(sales: DataFrame, zones: DataFrame) -> DataFrame:
@@ -147,7 +145,7 @@ def sales_price_by_zone(sales: DataFrame, zones: DataFrame) -> DataFrame:
     Price and area travel with each sale through the zone assignment (they
     are part of the distinct row), so the sales are de-duplicated once and
     never joined back."""
-    pts = located_sales(sales)
+    pts = located_sales(sales, "PRICE", "CONSTRUCTEDAREA")
     assigned = S.assign_zones(pts, zones, ["ASSETID", "PERIOD", "PRICE", "CONSTRUCTEDAREA"],
                               "region", "LONGITUDE", "LATITUDE")
     ok = F.col("PRICE").isNotNull() & ~F.isnan("PRICE") & (F.col("CONSTRUCTEDAREA") > 0)

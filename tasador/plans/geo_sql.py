@@ -1,7 +1,7 @@
 """Result SQL (DuckDB dialect) for the spatial queries, written as the
 brute-force products the jobs avoid."""
 
-from tasador.plans.listings_sql import USABLE_CTE
+from tasador.plans.listings_sql import PAGES_CTE, USABLE_CTE
 
 _POIS = """
 pois AS (
@@ -121,3 +121,28 @@ nearest AS (
 SELECT sale_rows.*, nearest.min_distance_to_Castellana, nearest.min_distance_to_City_Center,
        nearest.min_distance_to_Metro
 FROM sale_rows LEFT JOIN nearest USING (ASSETID)"""
+
+
+GRID_CENTRE_COVERAGE_SQL = "WITH " + PAGES_CTE + r""",
+grid AS (""" + COLLECT_SEARCH_GRID_SQL.replace("WITH g AS", "WITH gg AS").replace("FROM g\n", "FROM gg\n") + r"""),
+centres AS (
+  SELECT g.*, o.distance, o.property_type, o.operation FROM grid g JOIN search_origins o USING (origin_id)
+),
+named AS (
+  SELECT readable_date, elementList, regexp_extract(file_name,
+    '^properties_([^_]+)_([^_]+)_(\d+)_(.+)_([^_]+)_\d{14}\.json$', ['lat', 'lon', 'distance', 'kind', 'operation']) AS n
+  FROM pages WHERE readable_date IS NOT NULL
+),
+hits AS (
+  SELECT c.origin_id, c.grid_row, c.grid_col, p.readable_date AS t, p.elementList IS NULL AS failed
+  FROM centres c JOIN named p ON abs(try_cast(p.n.lat AS DOUBLE) - c.latitude) < 0.00001
+    AND abs(try_cast(p.n.lon AS DOUBLE) - c.longitude) < 0.00001 AND try_cast(p.n.distance AS BIGINT) = c.distance
+    AND p.n.kind = c.property_type AND p.n.operation = c.operation
+),
+gaps AS (
+  SELECT *, CASE WHEN NOT failed THEN epoch(t) - epoch(lag(t) OVER (
+    PARTITION BY origin_id, grid_row, grid_col, failed ORDER BY t)) END AS gap FROM hits
+)
+SELECT c.origin_id, c.grid_row, c.grid_col, count(g.t) AS pages, count(*) FILTER (WHERE g.failed) AS failed_pages,
+       max(g.t) FILTER (WHERE NOT g.failed) AS last_success, max(g.gap) / 86400.0 AS longest_gap_days
+FROM centres c LEFT JOIN gaps g USING (origin_id, grid_row, grid_col) GROUP BY ALL"""

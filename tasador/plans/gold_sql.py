@@ -66,4 +66,19 @@ b AS (
 )
 SELECT listing_id, bucket, CASE WHEN bucket < 80 THEN 'train' ELSE 'test' END AS split FROM b"""
 
+LIKE_FOR_LIKE_PRICE_CHANGE_SQL = "WITH " + GOLD_CTE + """,
+prices AS (
+  SELECT listing_id, period, avg(price) AS price FROM gold
+  WHERE listing_id IS NOT NULL AND period IS NOT NULL AND price > 0 AND NOT isnan(price) GROUP BY ALL
+),
+periods AS (
+  SELECT p.period, (SELECT max(q.period) FROM prices q WHERE q.period < p.period) AS previous_period
+  FROM (SELECT DISTINCT period FROM prices) p
+)
+SELECT t.period, t.previous_period, count(b.price) AS matched_listings,
+       100 * (exp(avg(ln(a.price / b.price))) - 1) AS change_pct
+FROM periods t JOIN prices a ON a.period = t.period
+LEFT JOIN prices b ON b.period = t.previous_period AND b.listing_id = a.listing_id
+GROUP BY ALL"""
+
 REFRESH_LISTING_TABLES_SQL = GOLD_PRICE_FEATURES_SQL

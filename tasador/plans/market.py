@@ -1,14 +1,17 @@
-"""Market reports on the listing tables: time on market, gross rental yield,
-listings per district zone, and what drives the price model."""
+"""Market reports on the listing tables: time on market, gross rental yield, prices
+by district zone and over the same homes, and what drives the price model."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tasador.operators import spatial as S
+from tasador.functions.dates import timestamped_capture, wall_seconds
 from tasador.functions.text import strip_space
+from tasador.operators import spatial as S
 from tasador.operators.listings import json_array_elements, listing_history, listing_snapshot
+from tasador.plans.geo import located_sales
+from tasador.plans.gold import gold_table
 from tasador.schemas import FEATURES, LABEL
 from tasador.sources.tables import read_source
 
@@ -21,7 +24,7 @@ def listing_time_on_market(history: DataFrame) -> DataFrame:
         F.min_by(first, F.col("readable_date")).alias("f"),
         F.min("readable_date").alias("first_seen"), F.max("readable_date").alias("last_seen"),
         F.count(F.lit(1)).alias("captures"))
-    days = (F.unix_seconds("last_seen") - F.unix_seconds("first_seen")) / F.lit(86400.0)
+    days = (wall_seconds("last_seen") - wall_seconds("first_seen")) / F.lit(86400.0)
     rows = per_listing.select("f.*", days.alias("days"), "captures")
     return rows.groupBy("municipality", "district", "operation", F.col("period").alias("first_period")).agg(
         F.count(F.lit(1)).alias("listings"),
@@ -114,8 +117,6 @@ def search_page_saturation(pages: DataFrame) -> DataFrame:
     """Per saved search (trimmed, lower-cased) and capture day: pages, pages
     whose search matched more than one page of 50 (only page 1 is kept),
     listings shown and matches reported, to size what the feed drops."""
-    from tasador.functions.dates import timestamped_capture
-
     p = pages.select(F.lower(strip_space("alertName")).alias("alert_key"),
                      F.to_date(timestamped_capture(F.col("file_name"))).alias("capture_day"),
                      "totalPages", "total",
@@ -130,3 +131,58 @@ def search_page_saturation(pages: DataFrame) -> DataFrame:
 
 def run_search_page_saturation(spark: SparkSession, source_dir: str) -> DataFrame:
     return search_page_saturation(read_source(spark, source_dir, "listing_pages"))
+
+
+def like_for_like_price_change(gold: DataFrame) -> DataFrame:
+    """Price change between successive periods over the homes offered in both, so that
+    a changed mix of listings doesn't count: the geometric mean of their price ratios,
+    in percent. A home's price in a period is the mean over its rows there."""
+    rows = gold.where(F.col("listing_id").isNotNull() & F.col("period").isNotNull()
+                      & (F.col("price") > 0) & ~F.isnan("price"))
+    prices = rows.groupBy("listing_id", "period").agg(F.ln(F.avg("price")).alias("log_price"))
+    earlier = Window.partitionBy("listing_id").orderBy("period")
+    steps = prices.select(
+        "period", F.lag("period").over(earlier).alias("seen_before"),
+        (F.col("log_price") - F.lag("log_price").over(earlier)).alias("step"))
+    # A table has few periods, so that one task can put them in order.
+    periods = rows.select("period").distinct().select(
+        "period", F.lag("period").over(Window.orderBy("period")).alias("previous_period"))
+    matched = F.col("seen_before") == F.col("previous_period")
+    return steps.join(F.broadcast(periods), "period").groupBy("period", "previous_period").agg(
+        F.count_if(matched).alias("matched_listings"),
+        (F.lit(100.0) * F.expm1(F.avg(F.when(matched, F.col("step"))))).alias("change_pct"))
+
+
+def run_like_for_like_price_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    return like_for_like_price_change(gold_table(spark, source_dir))
+
+
+def asking_price_vs_2018_by_zone(snapshot: DataFrame, sales: DataFrame, zones: DataFrame) -> DataFrame:
+    """Mean price per m² of every district zone in the 2018 sales and in the current sale
+    listings of the province named like the city, and the change in percent."""
+    then = located_sales(sales, "PRICE", "CONSTRUCTEDAREA").select(
+        F.lit(True).alias("old"), F.col("region").alias("place"), F.col("LONGITUDE").alias("x"),
+        F.col("LATITUDE").alias("y"), F.col("PRICE").alias("price"), F.col("CONSTRUCTEDAREA").cast("double").alias("area"))
+    now = snapshot.where(F.col("operation") == "sale").select(
+        F.lit(False).alias("old"), F.col("province").alias("place"), F.col("longitude").alias("x"),
+        F.col("latitude").alias("y"), "price", F.col("size").alias("area"))
+    points = then.unionByName(now).where((F.col("area") > 0) & ~F.isnan("area") & F.col("price").isNotNull()
+                                         & ~F.isnan("price") & ~F.isnan("x") & ~F.isnan("y"))
+    value, old = F.col("price") / F.col("area"), F.col("old")
+    zones = zones.dropDuplicates(["city", "zone_id"])
+    found = points.join(S.zone_boxes(zones), S.in_zone("place", "x", "y")).groupBy(
+        F.col("_z_city").alias("city"), F.col("_z_id").alias("zone_id")).agg(
+        F.count_if(old).alias("sales_2018"), F.count_if(~old).alias("listings_now"),
+        F.avg(F.when(old, value)).alias("price_per_sqm_2018"), F.avg(F.when(~old, value)).alias("price_per_sqm_now"))
+    change = F.try_divide(F.lit(100.0) * (F.col("price_per_sqm_now") - F.col("price_per_sqm_2018")),
+                          F.col("price_per_sqm_2018"))
+    return zones.select("city", "zone_id", "zone_name").join(found, ["city", "zone_id"], "left").select(
+        "city", "zone_id", "zone_name", F.coalesce("sales_2018", F.lit(0)).alias("sales_2018"),
+        F.coalesce("listings_now", F.lit(0)).alias("listings_now"), "price_per_sqm_2018", "price_per_sqm_now",
+        change.alias("change_pct"))
+
+
+def run_asking_price_vs_2018_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    return asking_price_vs_2018_by_zone(listing_snapshot(read_source(spark, source_dir, "listing_pages")),
+                                        read_source(spark, source_dir, "asset_sales"),
+                                        read_source(spark, source_dir, "district_zones"))

@@ -7,17 +7,17 @@ starts from a scan instead of re-parsing the listing feed on every pass.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tasador.ml import features as MF
 from tasador.ml import models as M
-from tasador.ml.requests import score_requests
+from tasador.ml.requests import parse_requests, request_instances, score_requests
 from tasador.ml.runs import record_run
 from tasador.operators.listings import listing_snapshot
 from tasador.plans.gold import gold_table, run_gold_price_features
 from tasador.schemas import FEATURES, LABEL
-from tasador.session import warehouse
+from tasador.session import scratch, warehouse
 from tasador.sources.tables import read_source, table_path, write_and_reload
 
 PRICE_MODEL = "price_gbt"
@@ -201,3 +201,53 @@ def run_score_price_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     root = warehouse(spark)
     write_and_reload(bad, root, "quarantine", "scoring_requests")
     return write_and_reload(scored, root, "gold", "scored_requests")
+
+
+def feature_drift(training: DataFrame, requests: DataFrame, features: list[str] = FEATURES, slices: int = 256) -> DataFrame:
+    """How far requests differ from the training rows, per feature: both means, and the
+    largest gap between the two cumulative distributions (the Kolmogorov-Smirnov distance).
+
+    Equal values are counted before anything is put in order. Each feature's values are
+    then cut into slices at estimated quantiles: sums over whole slices give every slice
+    its starting count, so no task orders all values of a feature. The result is exact
+    wherever the cuts fall."""
+    spark = training.sparkSession
+
+    def values(rows: DataFrame, side: int) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in features])
+        return rows.select(F.inline(pairs)).select("feature", "x", F.lit(1 - side).alias("a"), F.lit(side).alias("b"))
+
+    folder = scratch(spark, "feature-drift")
+    values(training, 0).unionByName(values(requests, 1)).where(F.col("x").isNotNull()).groupBy("feature", "x").agg(
+        F.sum("a").alias("a"), F.sum("b").alias("b")).write.parquet(folder)
+    counts = spark.read.parquet(folder)
+    cuts = counts.groupBy("feature").agg(
+        F.percentile_approx("x", [i / slices for i in range(1, slices)], 10 * slices).alias("cuts"))
+    totals = counts.groupBy("feature").agg(
+        F.sum("a").alias("training_rows"), F.sum("b").alias("request_rows"),
+        F.try_divide(F.sum(F.col("x") * F.col("a")), F.sum("a")).alias("training_mean"),
+        F.try_divide(F.sum(F.col("x") * F.col("b")), F.sum("b")).alias("request_mean"))
+    sliced = counts.join(F.broadcast(cuts), "feature").select(
+        "feature", "x", "a", "b", F.size(F.filter("cuts", lambda c: c < F.col("x"))).alias("slice"))
+    earlier = Window.partitionBy("feature").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sliced.groupBy("feature", "slice").agg(F.sum("a").alias("a"), F.sum("b").alias("b")).select(
+        "feature", "slice", F.coalesce(F.sum("a").over(earlier), F.lit(0)).alias("a0"),
+        F.coalesce(F.sum("b").over(earlier), F.lit(0)).alias("b0"))
+    so_far = Window.partitionBy("feature", "slice").orderBy("x")
+    share_a = F.try_divide(F.col("a0") + F.col("at_most_a"), F.col("training_rows"))
+    share_b = F.try_divide(F.col("b0") + F.col("at_most_b"), F.col("request_rows"))
+    gaps = (sliced.select("feature", "slice", F.sum("a").over(so_far).alias("at_most_a"),
+                          F.sum("b").over(so_far).alias("at_most_b"))
+            .join(F.broadcast(starts), ["feature", "slice"]).join(F.broadcast(totals), "feature")
+            .groupBy("feature").agg(F.max(F.abs(share_a - share_b)).alias("max_gap")))
+    names = spark.createDataFrame([(f,) for f in features], "feature string")
+    return names.join(totals, "feature", "left").join(gaps, "feature", "left").select(
+        "feature", F.coalesce("training_rows", F.lit(0)).alias("training_rows"),
+        F.coalesce("request_rows", F.lit(0)).alias("request_rows"), "training_mean", "request_mean", "max_gap")
+
+
+def run_request_feature_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compares the valid stored requests with the rows that train the price model."""
+    train, _ = MF.split_rows(gold_table(spark, source_dir))
+    sent = request_instances(parse_requests(read_source(spark, source_dir, "scoring_requests")))
+    return feature_drift(train, sent.where(F.col("instance_error").isNull()))

@@ -1,28 +1,44 @@
-"""Incremental per-listing state, merged batch by batch instead of rebuilt.
+"""A stored latest-state table of the listings, kept up to date from new pages only.
 
 The state of a listing is mergeable: first and last capture (min / max), the
 set of capture keys seen (a union, so ``times_seen`` stays exact when a late
 file repeats a capture), and the latest sighting's price and status chosen by
 the greatest (capture time, file name, position). Merging batches in any
-order therefore gives the same table as one rebuild over all pages.
+order, or a page twice, therefore gives the same table as one rebuild.
+
+The table is divided into buckets of listings. A merge writes new versions of the
+buckets that its pages touch and leaves the others as they are:
+
+    rows/merge=<n>/bucket=<b>    the listings of a bucket as merge n left them
+    buckets/merge=<n>            the buckets that merge n wrote
+    pages/merge=<n>              the page files that merge n read
+
+A merge counts once its pages are recorded, which is its last step. One that stopped
+earlier is repeated under the same number, and readers never see a part of it.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasador.operators.joins import DEFAULT_BROADCAST_ROWS
 from tasador.operators.listings import typed_sightings
+from tasador.session import warehouse
+from tasador.sources.tables import read_source, table_path
 
-STATE_COLUMNS = ["property_code", "first_seen", "last_seen", "seen_dates", "latest"]
+BUCKETS = 64
+STATE = ("property_code string, first_seen timestamp, last_seen timestamp, seen_dates array<string>, "
+         "latest struct<k: struct<readable_date: timestamp, file_name: string, position: int>, "
+         "v: struct<price: double, status: string>>")
 
 
-def batch_state(sightings: DataFrame, keys=("property_code",)) -> DataFrame:
-    """Listing state of a batch of typed sightings (per ``keys``)."""
+def batch_state(sightings: DataFrame) -> DataFrame:
+    """Listing state of a batch of typed sightings."""
     order = F.struct("readable_date", "file_name", "position")
-    return sightings.groupBy(*keys).agg(
+    return sightings.groupBy("property_code").agg(
         F.min("readable_date").alias("first_seen"),
         F.max("readable_date").alias("last_seen"),
         F.collect_set("extracted_date").alias("seen_dates"),
@@ -30,89 +46,56 @@ def batch_state(sightings: DataFrame, keys=("property_code",)) -> DataFrame:
     )
 
 
-def _combine(s: str, b: str) -> list:
-    return [
-        F.least(f"{s}.first_seen", f"{b}.first_seen").alias("first_seen"),
-        F.greatest(f"{s}.last_seen", f"{b}.last_seen").alias("last_seen"),
-        F.array_union(F.coalesce(f"{s}.seen_dates", F.array()), F.coalesce(f"{b}.seen_dates", F.array()))
-        .alias("seen_dates"),
-        F.greatest(f"{s}.latest", f"{b}.latest").alias("latest"),
-    ]
-
-
-# A state spanning at least this many file splits is too big to shuffle for
-# every daily batch; merges then broadcast the batch instead.
-LARGE_STATE_PARTITIONS = 64
-
-
-def merge_state(state: DataFrame | None, batch: DataFrame, batch_rows: int,
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                large_state_partitions: int = LARGE_STATE_PARTITIONS) -> DataFrame:
-    """Inserts new listings and updates known ones.
-
-    A small state is merged by one union and grouped aggregate (a single
-    shuffle job). A large state with a batch of at most ``max_broadcast_rows``
-    listings is never shuffled: the batch is the broadcast side of a left join
-    that updates known listings, and of an anti join that finds new ones. The
-    merged state keeps its file count, so it does not fragment day by day.
-    """
-    if state is None:
-        return batch.select(*STATE_COLUMNS)
-    parts = max(state.rdd.getNumPartitions(), 1) if batch_rows <= max_broadcast_rows else 0
-    if parts < large_state_partitions:
-        both = state.select(*STATE_COLUMNS).unionByName(batch.select(*STATE_COLUMNS))
-        return both.groupBy("property_code").agg(
-            F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
-            F.array_distinct(F.flatten(F.collect_list("seen_dates"))).alias("seen_dates"),
-            F.max("latest").alias("latest"))
-    s, b = state.alias("s"), F.broadcast(batch).alias("b")
-    updated = s.join(b, F.col("s.property_code").eqNullSafe(F.col("b.property_code")), "left") \
-        .select(F.col("s.property_code").alias("property_code"), *_combine("s", "b"))
-    known = state.select("property_code").join(F.broadcast(batch.select("property_code")),
-                                               ["property_code"])
-    fresh = batch.join(F.broadcast(known), ["property_code"], "left_anti").select(*STATE_COLUMNS)
-    return updated.unionByName(fresh).coalesce(parts)
-
-
-def read_state(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """A stored state version; with ``schema`` the footers are not read."""
+def merge_states(states: DataFrame) -> DataFrame:
+    """One state per listing from any number of them; listings without a code are one."""
+    return states.groupBy("property_code").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+        F.array_distinct(F.flatten(F.collect_list("seen_dates"))).alias("seen_dates"),
+        F.max("latest").alias("latest"))
+
+
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at a path, or an empty one if none has been written yet."""
     try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return None
+        return spark.createDataFrame([], schema)
 
 
-def upsert_batches(pages: DataFrame, state_root: str) -> DataFrame:
-    """Merges usable pages into the stored state one arrival day at a time, in
-    day order. Each merge writes a new state version folder and the next merge
-    reads it, so no job overwrites the table it reads.
+def _current(spark: SparkSession, root: str, finished: int, buckets: list[int] | None = None) -> DataFrame:
+    """The newest version of each bucket, or of the given ones, after ``finished`` merges."""
+    written = _stored(spark, f"{root}/buckets", "bucket int, merge int").where(F.col("merge") < finished)
+    if buckets is not None:
+        written = written.where(F.col("bucket").isin(buckets))
+    newest = written.groupBy("bucket").agg(F.max("merge").alias("merge")).collect()  # at most BUCKETS rows
+    if not newest:
+        return spark.createDataFrame([], STATE)
+    return spark.read.schema(STATE).parquet(*[f"{root}/rows/merge={r['merge']}/bucket={r['bucket']}" for r in newest])
 
-    Every day's batch state is computed by one grouped job up front and
-    stored by day; a merge then reads only its own day."""
+
+def merge_new_pages(pages: DataFrame, root: str) -> DataFrame:
+    """Merges the pages that no earlier merge has read into the table at ``root`` and
+    returns the table, one row per listing. Without new pages nothing is written."""
     spark = pages.sparkSession
-    days_of = pages.select("file_name", F.to_date("file_modified").alias("arrival_day"))
-    staged = typed_sightings(pages, ["price", "status"]).join(days_of, "file_name")
-    batches_path = f"{state_root}/daily_batches"
-    # One file per day: a merge then opens a single file for its batch.
-    batch_state(staged, ("arrival_day", "property_code")).repartition("arrival_day") \
-        .write.mode("overwrite").partitionBy("arrival_day").parquet(batches_path)
-    batches = spark.read.parquet(batches_path)
-    # Batch sizes (one row per day) decide each merge's join strategy.
-    day_list = [(r["arrival_day"], r["n"]) for r in
-                batches.groupBy("arrival_day").agg(F.count(F.lit(1)).alias("n"))
-                .orderBy("arrival_day").collect()]
-    state_path, state_schema = None, None
-    for i, (day, rows) in enumerate(day_list):
-        batch = batches.where(F.col("arrival_day") == F.lit(day)).drop("arrival_day")
-        merged = merge_state(read_state(spark, state_path, state_schema) if state_path else None, batch, rows)
-        state_schema = merged.schema
-        state_path = f"{state_root}/version={i:06d}"
-        merged.write.mode("overwrite").parquet(state_path)
-    if state_path is None:
-        return spark.createDataFrame([], "property_code string, first_seen timestamp, last_seen timestamp, "
-                                         "times_seen bigint, price double, status string")
-    return snapshot_of(spark.read.parquet(state_path))
+    merged = _stored(spark, f"{root}/pages", "file_name string, file_modified timestamp, merge int")
+    number = (merged.agg(F.max("merge")).first()[0] or 0) + 1
+    key = ["file_name", "file_modified"]
+    new = pages.select(F.col("file_name"), F.col("file_modified").cast("timestamp").alias("file_modified"), "elementList") \
+        .join(merged.select(*key), key, "left_anti")
+    if not new.isEmpty():
+        bucket = F.pmod(F.xxhash64("property_code"), F.lit(BUCKETS)).cast("int")
+        batch_path = f"{root}/batches/merge={number}"
+        batch_state(typed_sightings(new, ["price", "status"])).write.mode("overwrite").parquet(batch_path)
+        batch = spark.read.schema(STATE).parquet(batch_path)
+        touched = [r[0] for r in batch.select(bucket).distinct().collect()]  # at most BUCKETS rows
+        # Listings of a bucket stay together, so that a bucket is written as few files.
+        merge_states(_current(spark, root, number, touched).unionByName(batch)).withColumn("bucket", bucket) \
+            .repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/rows/merge={number}")
+        spark.createDataFrame([(b,) for b in touched], "bucket int").write.mode("overwrite") \
+            .parquet(f"{root}/buckets/merge={number}")
+        new.select(*key).write.mode("overwrite").parquet(f"{root}/pages/merge={number}")
+        number += 1
+    return snapshot_of(_current(spark, root, number))
 
 
 def snapshot_of(state: DataFrame) -> DataFrame:
@@ -122,9 +105,9 @@ def snapshot_of(state: DataFrame) -> DataFrame:
                         F.col("latest.v.price").alias("price"), F.col("latest.v.status").alias("status"))
 
 
-def run_upsert_listing_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Builds the latest-state table by merging the landed pages day by day."""
-    from tasador.session import scratch
-    from tasador.sources.tables import read_source
-
-    return upsert_batches(read_source(spark, source_dir, "listing_pages"), scratch(spark, "listing_state"))
+def run_upsert_listing_snapshot(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Brings the listing state of these sources up to date with their newly landed pages.
+    The state stays in the warehouse for the next run; each source folder has its own."""
+    name = f"listing_state_{hashlib.md5(source_dir.encode()).hexdigest()[:12]}"
+    return merge_new_pages(read_source(spark, source_dir, "listing_pages"),
+                           table_path(root or warehouse(spark), "silver", name))

@@ -60,6 +60,28 @@ def test_listings_per_zone_equals_brute_force(spark):
     assert got == want
 
 
+def test_price_change_by_zone_equals_brute_force(spark):
+    snap, path = _snapshot(spark)
+    zones, sales = (spark.read.parquet(f"{path}/{t}.parquet") for t in ("district_zones", "asset_sales"))
+    points = {(r["ASSETID"], r["PERIOD"]): (0, r["region"], r["LONGITUDE"], r["LATITUDE"], r["PRICE"], r["CONSTRUCTEDAREA"])
+              for r in sales.collect()}
+    points |= {r["property_code"]: (1, r["province"], r["longitude"], r["latitude"], r["price"], r["size"])
+               for r in snap.collect() if r["operation"] == "sale"}
+    usable = [p for p in points.values() if not any(v is None or v != v for v in p) and p[5] > 0]
+    got = market.asking_price_vs_2018_by_zone(snap, sales, zones).collect()
+    assert len(got) == zones.count() and sum(r["listings_now"] for r in got) > 0
+    rings = {(r["city"], r["zone_id"]): r["geometry"] for r in zones.collect()}
+    for r in got:
+        ring = rings[r["city"], r["zone_id"]]
+        sides = [[p[4] / p[5] for p in usable if p[0] == side and p[1] == r["city"] and ring and _inside(p[2], p[3], ring)]
+                 for side in (0, 1)]
+        assert [r["sales_2018"], r["listings_now"]] == [len(s) for s in sides]
+        old, new = (sum(s) / len(s) if s else None for s in sides)
+        for name, want in (("price_per_sqm_2018", old), ("price_per_sqm_now", new),
+                           ("change_pct", 100 * (new - old) / old if old and new else None)):
+            assert r[name] is None if want is None else math.isclose(r[name], want, rel_tol=1e-9)
+
+
 def test_feature_importances_sum_to_one(spark):
     rows = market.run_price_model_feature_importance(spark, os.path.join(data_root(), "sf0.01")).collect()
     assert [r["feature"] for r in rows][:2] == ["bathrooms", "isparking"]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tasador.ml import features as MF
 from tasador.ml import models as M
+from tasador.plans import training
 from tasador.plans.gold import gold_table
 from tasador.schemas import FEATURES, LABEL
 from tests.conftest import data_root
@@ -67,3 +68,18 @@ def test_metrics_match_the_evaluator(spark):
     for metric in ("rmse", "mae", "r2"):
         ev = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName=metric)
         assert abs(ev.evaluate(scored) - m[metric]) <= 1e-6 * max(1.0, abs(m[metric]))
+
+
+def test_feature_drift_equals_all_pairs_of_shares(spark):
+    rng = np.random.default_rng(3)
+    old = np.round(rng.normal(0, 1, (300, 2)), 1)
+    new = np.round(rng.normal(0.4, 2, (200, 2)), 1)
+    frames = [spark.createDataFrame([tuple(map(float, r)) for r in side], "p double, q double") for side in (old, new)]
+    for slices in (2, 7, 256):
+        got = {r["feature"]: r for r in training.feature_drift(*frames, ["p", "q"], slices).collect()}
+        for i, name in enumerate(("p", "q")):
+            a, b = old[:, i], new[:, i]
+            gap = max(abs(np.mean(a <= x) - np.mean(b <= x)) for x in np.concatenate([a, b]))
+            assert np.isclose(got[name]["max_gap"], gap) and np.isclose(got[name]["request_mean"], b.mean())
+    row = training.feature_drift(frames[0], frames[1].limit(0), ["p"]).first()
+    assert (row["request_rows"], row["request_mean"], row["max_gap"]) == (0, None, None)

@@ -1,5 +1,5 @@
-"""The incremental snapshot equals one rebuild, whichever merge path runs and
-in whatever order the batches arrive."""
+"""The stored listing state equals one rebuild in whatever order pages arrive, and a
+merge writes no more than it must."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tasador.operators.listings import typed_sightings
 from tasador.plans import upsert as U
 
 
@@ -30,25 +31,44 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_daily_merges_equal_a_rebuild(spark, tmp_path):
-    pages = _pages(spark)
-    got = _rows(U.upsert_batches(pages, str(tmp_path / "state")))
-    from tasador.operators.listings import typed_sightings
+def _rebuilt(pages):
+    return _rows(U.snapshot_of(U.batch_state(typed_sightings(pages, ["price", "status"]))))
+
 
-    rebuilt = U.snapshot_of(U.batch_state(typed_sightings(pages, ["price", "status"])))
-    assert got == _rows(rebuilt)
+def test_daily_merges_equal_a_rebuild(spark, tmp_path):
+    pages, root = _pages(spark), str(tmp_path / "state")
+    for day in ("2024-07-02", "2024-07-04", "2024-07-05", "2024-07-10"):
+        landed = pages.where(F.col("file_modified") < day)
+        got = _rows(U.merge_new_pages(landed, root))
+        assert got == _rebuilt(landed)
     by_code = {r[0]: r for r in got}
     assert by_code["1"][3] == 3 and by_code["1"][4] == 90.0 and by_code["1"][5] is None
     assert by_code["2"][4] is None  # the latest capture of listing 2 has no price
 
 
-def test_broadcast_merge_matches_grouped_merge(spark):
-    pages = _pages(spark)
-    from tasador.operators.listings import typed_sightings
+def test_merge_writes_only_the_buckets_of_its_listings(spark, tmp_path):
+    pages, root = _pages(spark), tmp_path / "state"
+    U.merge_new_pages(pages.where(F.col("file_modified") < "2024-07-04"), str(root))
+    U.merge_new_pages(pages.where(F.col("file_modified") < "2024-07-05"), str(root))  # one page, with listing 2
+    assert len(list((root / "rows/merge=1").glob("bucket=*"))) == 2
+    assert len(list((root / "rows/merge=2").glob("bucket=*"))) == 1
+    U.merge_new_pages(pages.where(F.col("file_modified") < "2024-07-05"), str(root))
+    assert not (root / "rows/merge=3").exists()
+
+
+def test_unfinished_merge_is_invisible_and_repeated(spark, tmp_path):
+    pages, root = _pages(spark), str(tmp_path / "state")
+    U.merge_new_pages(pages.where(F.col("file_modified") < "2024-07-04"), root)
+    # Left by a merge that stopped before it recorded its pages.
+    spark.createDataFrame([(b,) for b in range(U.BUCKETS)], "bucket int").write.parquet(f"{root}/buckets/merge=2")
+    assert _rows(U.merge_new_pages(pages, root)) == _rebuilt(pages)
+
 
-    s = typed_sightings(pages, ["price", "status"])
-    first = U.batch_state(s.where(F.col("readable_date") < "2024-07-03"))
-    second = U.batch_state(s.where(F.col("readable_date") >= "2024-07-03"))
-    grouped = U.merge_state(first, second, batch_rows=2)
-    broadcast = U.merge_state(first, second, batch_rows=2, large_state_partitions=1)
-    assert _rows(U.snapshot_of(grouped)) == _rows(U.snapshot_of(broadcast))
+def test_listings_without_a_code_stay_one_row(spark, tmp_path):
+    # Made-up pages whose listings lack a code.
+    rows = [(f"properties_1_2_1000_homes_sale_2024070{d}100000.json", dt.datetime(2024, 7, d, 11), '[{"price": 1.0}]')
+            for d in (1, 2)]
+    pages = spark.createDataFrame(rows, "file_name string, file_modified timestamp, elementList string")
+    U.merge_new_pages(pages.limit(1), str(tmp_path / "state"))
+    got = U.merge_new_pages(pages, str(tmp_path / "state")).collect()
+    assert [(r["property_code"], r["times_seen"]) for r in got] == [(None, 2)]

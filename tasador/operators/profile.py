@@ -1,5 +1,5 @@
-"""Column profiles computed in one aggregation per profile, whatever the
-column count, and returned long: one row per column.
+"""Column profiles, whatever the column count, returned long: one row per column.
+Distinct values are counted over (column, value) pairs, the rest in one wide aggregate.
 
 Wide aggregates are turned long with ``inline(array(struct...))``, which is a
 projection on the single result row, so no extra job or shuffle.
@@ -60,14 +60,32 @@ def columns_with_missing(df: DataFrame, exclude=("geometry",)) -> DataFrame:
     return missing_counts(df, exclude).where(F.col("missing") > 0)
 
 
-def distinct_counts(df: DataFrame, exclude=("geometry",)) -> DataFrame:
-    """Exact distinct non-NULL values per column (NaN is one value, 0.0 equals
-    -0.0), planned by Catalyst as one expand-and-aggregate."""
+def _value_key(f: T.StructField) -> Column:
+    """A value as text that only equal values share; NULL stays NULL. Every NaN is one
+    value, and so are 0.0 and -0.0."""
+    c = _c(f.name)
+    if isinstance(f.dataType, FLOATING):
+        return (c + F.lit(0.0)).cast("string")
+    if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
+        return F.when(c.isNotNull(), F.to_json(F.struct(c)))
+    return c.cast("string")
+
+
+def _distinct_with_nulls(df: DataFrame, exclude) -> DataFrame:
+    """Per column, its distinct values without and with NULL. Rows become narrow
+    (column, value) pairs, whose repeats go before the shuffle."""
     fields = profiled_columns(df, exclude)
-    wide = df.agg(*[F.count_distinct(_c(f.name)).alias(f"n{i}") for i, f in enumerate(fields)])
-    return _long(wide, [F.struct(F.lit(f.name).alias("column_name"),
-                                 F.col(f"n{i}").cast("bigint").alias("distinct_values"))
-                        for i, f in enumerate(fields)])
+    pairs = F.array(*[F.struct(F.lit(f.name).alias("column_name"), _value_key(f).alias("value")) for f in fields])
+    counts = df.select(F.inline(pairs)).distinct().groupBy("column_name").agg(
+        F.count("value").alias("distinct_non_null"), F.count(F.lit(1)).alias("distinct_with_null"))
+    names = df.sparkSession.createDataFrame([(f.name,) for f in fields], "column_name string")
+    # Columns of an empty table still get a row, with 0.
+    return names.join(counts, "column_name", "left").na.fill(0)
+
+
+def distinct_counts(df: DataFrame, exclude=("geometry",)) -> DataFrame:
+    """Exact distinct non-NULL values per column."""
+    return _distinct_with_nulls(df, exclude).select("column_name", F.col("distinct_non_null").alias("distinct_values"))
 
 
 def _value_hash(f: T.StructField) -> Column:
@@ -99,21 +117,6 @@ def approx_distinct_counts(df: DataFrame, exclude=("geometry",), rsd: float = 0.
         .select("column_name", F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct"))
 
 
-def _distinct_with_nulls(df: DataFrame, exclude) -> DataFrame:
-    """One aggregation: per column, distinct non-NULL values and whether a NULL occurs."""
-    fields = profiled_columns(df, exclude)
-    aggs = []
-    for i, f in enumerate(fields):
-        aggs += [F.count_distinct(_c(f.name)).alias(f"d{i}"),
-                 F.max(_c(f.name).isNull().cast("int")).alias(f"z{i}")]
-    wide = df.agg(*aggs)
-    return _long(wide, [F.struct(
-        F.lit(f.name).alias("column_name"),
-        F.col(f"d{i}").cast("bigint").alias("distinct_non_null"),
-        (F.col(f"d{i}") + F.coalesce(F.col(f"z{i}"), F.lit(0))).cast("bigint").alias("distinct_with_null"))
-        for i, f in enumerate(fields)])
-
-
 def cardinality_report(df: DataFrame, exclude=("geometry",)) -> DataFrame:
     """Distinct values per column, NULL counted as one more value."""
     return _distinct_with_nulls(df, exclude).select(

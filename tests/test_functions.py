@@ -99,3 +99,34 @@ def test_point_in_ring(spark):
     got = _one(spark, geo.point_in_ring("x", "y", "r"), rows, "x double, y double, r array<array<double>>")
     # A missing or degenerate ring contains nothing.
     assert got == [True, False, False, False]
+
+
+def test_constant_columns_under_both_null_rules(spark):
+    from tasador.operators.profile import distinct_counts, drop_constant_columns
+
+    rows = [(1, 0.0, "a", None, [1]), (2, -0.0, None, None, [1]), (3, float("nan"), "a", None, [2])]
+    df = spark.createDataFrame(rows, "id int, x double, half string, none string, list array<int>")
+    counts = {r["column_name"]: r["distinct_values"] for r in distinct_counts(df, ()).collect()}
+    assert counts == {"id": 3, "x": 2, "half": 1, "none": 0, "list": 2}
+    assert drop_constant_columns(df)[1].columns == ["id", "x", "list"]
+    assert drop_constant_columns(df, keep=["none"], count_null=True)[1].columns == ["id", "x", "half", "none", "list"]
+    assert {r[1] for r in distinct_counts(df.limit(0), ()).collect()} == {0}
+
+
+def test_approximate_distinct_counts_are_near_the_exact_ones(spark, sf001):
+    from tasador.operators.profile import approx_distinct_counts, distinct_counts
+
+    sales = spark.read.parquet(f"{sf001}/asset_sales.parquet")
+    exact = {r[0]: r[1] for r in distinct_counts(sales).collect()}
+    near = {r[0]: r[1] for r in approx_distinct_counts(sales).collect()}
+    assert near.keys() == exact.keys()
+    assert all(abs(near[c] - n) <= 0.05 * n for c, n in exact.items())
+
+
+def test_compared_tables_list_each_column_of_one_side_only(spark):
+    from tasador.operators.profile import compare_tables
+
+    tables = {"a": spark.createDataFrame([(1, None), (2, "x")], "id int, name string"),
+              "b": spark.createDataFrame([(1, 2.0)], "id int, Name double")}
+    assert sorted(map(tuple, compare_tables(tables).collect())) == [
+        ("a", "b", "Name", "b", 1), ("a", "b", "name", "a", 1)]

@@ -6,7 +6,7 @@ import math
 import os
 
 from tasador.operators.listings import listing_snapshot
-from tasador.plans import market
+from tasador.plans import listings, market
 from tests.conftest import data_root
 from tests.test_spatial import _inside
 
@@ -44,6 +44,19 @@ def test_rental_yield_medians_are_within_rank_error(spark):
             assert math.isclose(g["gross_yield_pct"], 1200 * g["rent_per_sqm"] / g["sale_per_sqm"])
 
 
+def test_district_quantiles_are_within_rank_error(spark):
+    snap, _ = _snapshot(spark)
+    groups = {}
+    for r in snap.collect():
+        if r["operation"] == "sale" and r["price"] is not None and r["size"] and r["size"] > 0:
+            groups.setdefault((r["municipality"], r["district"]), []).append(r["price"] / r["size"])
+    got = listings.approx_district_price_quantiles(snap).collect()
+    assert {(r["municipality"], r["district"]): r["listings"] for r in got} == {k: len(v) for k, v in groups.items()}
+    for r in got:
+        values = groups[r["municipality"], r["district"]]
+        assert _rank_ok(values, r["p50"], 0.5) and _rank_ok(values, r["p90"], 0.9)
+
+
 def test_listings_per_zone_equals_brute_force(spark):
     snap, path = _snapshot(spark)
     zones = [(r["city"], r["zone_id"], r["geometry"]) for r in

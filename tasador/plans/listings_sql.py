@@ -302,3 +302,23 @@ SELECT lower(trim(alertName)) AS alert_key, CAST(readable_date AS DATE) AS captu
        sum(total)::BIGINT AS matches_reported
 FROM pages WHERE regexp_matches(file_name, '_\d{14}\.json$') AND readable_date IS NOT NULL
 GROUP BY ALL"""
+
+LISTING_VERSIONS_SQL = "WITH " + HISTORY_CTE + """,
+marked AS (
+  SELECT property_code, readable_date, price, status,
+         (row_number() OVER w = 1 OR price IS DISTINCT FROM lag(price) OVER w
+          OR status IS DISTINCT FROM lag(status) OVER w)::INTEGER AS changed
+  FROM history WHERE property_code IS NOT NULL AND readable_date IS NOT NULL
+  WINDOW w AS (PARTITION BY property_code ORDER BY readable_date)
+),
+numbered AS (
+  SELECT *, (sum(changed) OVER (PARTITION BY property_code ORDER BY readable_date))::INTEGER AS version FROM marked
+),
+versions AS (
+  SELECT property_code, version, any_value(price) AS price, any_value(status) AS status,
+         min(readable_date) AS valid_from, count(*) AS captures
+  FROM numbered GROUP BY property_code, version
+)
+SELECT property_code, version, price, status, valid_from,
+       lead(valid_from) OVER (PARTITION BY property_code ORDER BY version) AS valid_to, captures
+FROM versions"""

@@ -5,31 +5,22 @@ set of capture keys seen (a union, so ``times_seen`` stays exact when a late
 file repeats a capture), and the latest sighting's price and status chosen by
 the greatest (capture time, file name, position). Merging batches in any
 order, or a page twice, therefore gives the same table as one rebuild.
-
-The table is divided into buckets of listings. A merge writes new versions of the
-buckets that its pages touch and leaves the others as they are:
-
-    rows/merge=<n>/bucket=<b>    the listings of a bucket as merge n left them
-    buckets/merge=<n>            the buckets that merge n wrote
-    pages/merge=<n>              the page files that merge n read
-
-A merge counts once its pages are recorded, which is its last step. One that stopped
-earlier is repeated under the same number, and readers never see a part of it.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasador.operators.listings import typed_sightings
+from tasador.operators import kept
 from tasador.session import warehouse
 from tasador.sources.tables import read_source, table_path
 
 BUCKETS = 64
+#: The bucket of a listing, as SQL.
+LISTING_BUCKET = f"cast(pmod(xxhash64(property_code), {BUCKETS}) as int)"
 STATE = ("property_code string, first_seen timestamp, last_seen timestamp, seen_dates array<string>, "
          "latest struct<k: struct<readable_date: timestamp, file_name: string, position: int>, "
          "v: struct<price: double, status: string>>")
@@ -54,48 +45,13 @@ def merge_states(states: DataFrame) -> DataFrame:
         F.max("latest").alias("latest"))
 
 
-def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at a path, or an empty one if none has been written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
-def _current(spark: SparkSession, root: str, finished: int, buckets: list[int] | None = None) -> DataFrame:
-    """The newest version of each bucket, or of the given ones, after ``finished`` merges."""
-    written = _stored(spark, f"{root}/buckets", "bucket int, merge int").where(F.col("merge") < finished)
-    if buckets is not None:
-        written = written.where(F.col("bucket").isin(buckets))
-    newest = written.groupBy("bucket").agg(F.max("merge").alias("merge")).collect()  # at most BUCKETS rows
-    if not newest:
-        return spark.createDataFrame([], STATE)
-    return spark.read.schema(STATE).parquet(*[f"{root}/rows/merge={r['merge']}/bucket={r['bucket']}" for r in newest])
+LISTING_STATE = kept.KeptTable(STATE, ["price", "status"], batch_state, merge_states, LISTING_BUCKET)
 
 
 def merge_new_pages(pages: DataFrame, root: str) -> DataFrame:
     """Merges the pages that no earlier merge has read into the table at ``root`` and
-    returns the table, one row per listing. Without new pages nothing is written."""
-    spark = pages.sparkSession
-    merged = _stored(spark, f"{root}/pages", "file_name string, file_modified timestamp, merge int")
-    number = (merged.agg(F.max("merge")).first()[0] or 0) + 1
-    key = ["file_name", "file_modified"]
-    new = pages.select(F.col("file_name"), F.col("file_modified").cast("timestamp").alias("file_modified"), "elementList") \
-        .join(merged.select(*key), key, "left_anti")
-    if not new.isEmpty():
-        bucket = F.pmod(F.xxhash64("property_code"), F.lit(BUCKETS)).cast("int")
-        batch_path = f"{root}/batches/merge={number}"
-        batch_state(typed_sightings(new, ["price", "status"])).write.mode("overwrite").parquet(batch_path)
-        batch = spark.read.schema(STATE).parquet(batch_path)
-        touched = [r[0] for r in batch.select(bucket).distinct().collect()]  # at most BUCKETS rows
-        # Listings of a bucket stay together, so that a bucket is written as few files.
-        merge_states(_current(spark, root, number, touched).unionByName(batch)).withColumn("bucket", bucket) \
-            .repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/rows/merge={number}")
-        spark.createDataFrame([(b,) for b in touched], "bucket int").write.mode("overwrite") \
-            .parquet(f"{root}/buckets/merge={number}")
-        new.select(*key).write.mode("overwrite").parquet(f"{root}/pages/merge={number}")
-        number += 1
-    return snapshot_of(_current(spark, root, number))
+    returns the table, one row per listing."""
+    return snapshot_of(kept.merge_new_pages(pages, root, LISTING_STATE))
 
 
 def snapshot_of(state: DataFrame) -> DataFrame:
@@ -105,9 +61,14 @@ def snapshot_of(state: DataFrame) -> DataFrame:
                         F.col("latest.v.price").alias("price"), F.col("latest.v.status").alias("status"))
 
 
+def kept_path(spark: SparkSession, source_dir: str, name: str, root: str | None = None) -> str:
+    """Where a kept table of these sources lies; each source folder has its own."""
+    source = hashlib.md5(source_dir.encode()).hexdigest()[:12]
+    return table_path(root or warehouse(spark), "silver", f"{name}_{source}")
+
+
 def run_upsert_listing_snapshot(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Brings the listing state of these sources up to date with their newly landed pages.
-    The state stays in the warehouse for the next run; each source folder has its own."""
-    name = f"listing_state_{hashlib.md5(source_dir.encode()).hexdigest()[:12]}"
+    The state stays in the warehouse for the next run."""
     return merge_new_pages(read_source(spark, source_dir, "listing_pages"),
-                           table_path(root or warehouse(spark), "silver", name))
+                           kept_path(spark, source_dir, "listing_state", root))

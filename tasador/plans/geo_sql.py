@@ -1,7 +1,7 @@
 """Result SQL (DuckDB dialect) for the spatial queries, written as the
 brute-force products the jobs avoid."""
 
-from tasador.plans.listings_sql import PAGES_CTE, USABLE_CTE
+from tasador.plans.listings_sql import PAGES_CTE, SNAPSHOT_CTE, USABLE_CTE
 
 _POIS = """
 pois AS (
@@ -146,3 +146,21 @@ gaps AS (
 SELECT c.origin_id, c.grid_row, c.grid_col, count(g.t) AS pages, count(*) FILTER (WHERE g.failed) AS failed_pages,
        max(g.t) FILTER (WHERE NOT g.failed) AS last_success, max(g.gap) / 86400.0 AS longest_gap_days
 FROM centres c LEFT JOIN gaps g USING (origin_id, grid_row, grid_col) GROUP BY ALL"""
+
+NEAREST_COMPARABLES_SQL = "WITH " + SNAPSHOT_CTE + """,
+sale AS (
+  SELECT property_code, rooms, latitude, longitude, price / size AS price_per_sqm FROM snapshot
+  WHERE operation = 'sale' AND latitude IS NOT NULL AND longitude IS NOT NULL AND rooms IS NOT NULL
+    AND price IS NOT NULL AND size > 0 AND property_code IS NOT NULL
+),
+pairs AS (
+  SELECT a.property_code, b.property_code AS comparable_code, b.price_per_sqm,
+    2 * 6371000.0 * asin(least(1.0, sqrt(pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+      + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2))))
+      AS distance_m
+  FROM sale a JOIN sale b ON a.rooms = b.rooms AND a.property_code <> b.property_code
+)
+SELECT property_code,
+       (row_number() OVER (PARTITION BY property_code ORDER BY distance_m, comparable_code))::INTEGER AS rank,
+       comparable_code, distance_m, price_per_sqm
+FROM pairs QUALIFY rank <= 5"""

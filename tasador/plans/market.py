@@ -1,5 +1,6 @@
 """Market reports on the listing tables: time on market, gross rental yield, prices
-by district zone and over the same homes, and what drives the price model."""
+by district zone and over the same homes, comparable listings, and what drives the price
+model."""
 
 from __future__ import annotations
 
@@ -10,9 +11,11 @@ from tasador.functions.dates import timestamped_capture, wall_seconds
 from tasador.functions.text import strip_space
 from tasador.operators import spatial as S
 from tasador.operators.listings import json_array_elements, listing_history, listing_snapshot
+from tasador.operators.nearest import nearest_points
 from tasador.plans.geo import located_sales
 from tasador.plans.gold import gold_table
 from tasador.schemas import FEATURES, LABEL
+from tasador.session import scratch
 from tasador.sources.tables import read_source
 
 
@@ -186,3 +189,21 @@ def run_asking_price_vs_2018_by_zone(spark: SparkSession, source_dir: str) -> Da
     return asking_price_vs_2018_by_zone(listing_snapshot(read_source(spark, source_dir, "listing_pages")),
                                         read_source(spark, source_dir, "asset_sales"),
                                         read_source(spark, source_dir, "district_zones"))
+
+
+def nearest_comparables(snapshot: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` nearest other sale listings with as many rooms, for every sale listing with
+    a place, price and size, and what they ask per m²."""
+    sale = snapshot.where((F.col("operation") == "sale") & F.col("price").isNotNull() & (F.col("size") > 0)).select(
+        "property_code", "rooms", "latitude", "longitude", (F.col("price") / F.col("size")).alias("price_per_sqm"))
+    folder = scratch(snapshot.sparkSession, "comparables")
+    sale.write.parquet(folder)  # the snapshot is built once
+    sale = snapshot.sparkSession.read.parquet(folder)
+    near = nearest_points(sale, k, "property_code", "rooms", "latitude", "longitude")
+    prices = sale.select(F.col("property_code").alias("near_id"), "price_per_sqm")
+    return near.join(prices, "near_id").select(F.col("id").alias("property_code"), "rank",
+                                               F.col("near_id").alias("comparable_code"), "distance_m", "price_per_sqm")
+
+
+def run_nearest_comparables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return nearest_comparables(listing_snapshot(read_source(spark, source_dir, "listing_pages")))

@@ -19,8 +19,8 @@ from tasador.schemas import FEATURES, LABEL
 SEED = 42
 
 
-def assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="skip")
+def assembler(features: list[str] = FEATURES) -> VectorAssembler:
+    return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip")
 
 
 def linear() -> LinearRegression:
@@ -58,8 +58,8 @@ def candidates() -> dict[str, object]:
     }
 
 
-def fit(train: DataFrame, estimator) -> PipelineModel:
-    return Pipeline(stages=[assembler(), estimator]).fit(train)
+def fit(train: DataFrame, estimator, features: list[str] = FEATURES) -> PipelineModel:
+    return Pipeline(stages=[assembler(features), estimator]).fit(train)
 
 
 def regression_metrics(scored: DataFrame, label: str = LABEL, pred: str = "prediction") -> DataFrame:

@@ -241,6 +241,11 @@ SELECT file_name,
   END::VARCHAR AS _rescued_data
 FROM listing_pages WHERE elementList IS NULL OR json_valid(elementList)"""
 
+PROMOTE_RESCUED_PAGE_FIELD_SQL = """
+SELECT file_name, actualPage,
+  CASE WHEN hiddenResults IS NOT NULL THEN json_object('hiddenResults', hiddenResults) END::VARCHAR AS _rescued_data
+FROM listing_pages WHERE elementList IS NULL OR json_valid(elementList)"""
+
 STREAM_LISTING_SIGHTINGS_SQL = EXPLODE_PAGE_LISTINGS_SQL
 
 # Alerts in arrival order: pages by file_modified, then file name; elements by position.

@@ -1,14 +1,14 @@
-"""The nearest points of every point on the globe, without comparing all pairs.
+"""Exact nearest points without comparing all pairs.
 
-Points lie in space, so neither the poles nor the date line is a special case, and a
-shorter straight line means a shorter way along the surface. Space is cut into cubes of
-doubling sizes. A point searches around the smallest cube of its own that holds more
-points than it asks for: none of its nearest can be farther away than that cube's diagonal.
+Space is cut into cubes of doubling sizes. A point searches around the smallest cube of
+its own that holds enough candidates: none of its nearest can be farther away than that
+cube's diagonal. Places on the globe lie in space too, so neither the poles nor the date
+line is a special case, and a shorter straight line means a shorter way along the surface.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasador.functions.geo import EARTH_RADIUS_KM, haversine_m
@@ -17,16 +17,59 @@ from tasador.session import scratch
 RADIUS_M = EARTH_RADIUS_KM * 1000.0
 #: Edge of the smallest cubes, in metres.
 FINEST_M = 50.0
-#: At this level one cube holds the whole globe.
-TOP = 18
+#: Edges double up to this level; cubes are then wider than any coordinate.
+TOP = 20
 AXES = ("x", "y", "z")
+FINE = [f"fine_{a}" for a in AXES]
+CUBE = [f"cube_{a}" for a in AXES]
 
 
-def _cube(level: str) -> list:
+def on_globe(lat: str, lon: str) -> dict[str, Column]:
+    """The coordinates in metres of a place on the globe."""
+    phi, theta = F.radians(lat), F.radians(lon)
+    return {"x": F.cos(phi) * F.cos(theta) * RADIUS_M, "y": F.cos(phi) * F.sin(theta) * RADIUS_M, "z": F.sin(phi) * RADIUS_M}
+
+
+def _fine() -> dict[str, Column]:
+    """The smallest cube of a point."""
+    return {f"fine_{a}": F.floor(F.col(a) / FINEST_M).cast("int") for a in AXES}
+
+
+def _cube(level: str) -> list[Column]:
     """The cube of a point at a level, from its smallest cube."""
     return [F.expr(f"shiftright(fine_{a}, {level})").alias(f"cube_{a}") for a in AXES]
 
 
+def close_pairs(asking: DataFrame, offered: DataFrame, enough: int) -> DataFrame:
+    """Pairs of rows of one ``group`` that hold, for every asking row, its ``enough`` nearest
+    offered rows, or all if there are fewer.
+
+    Both sides have group, x, y and z (metres); other columns are kept and must differ in
+    name. Both are read several times, so they should be stored tables."""
+    each_level = F.explode(F.sequence(F.lit(0), F.lit(TOP)))
+    asking, offered = asking.withColumns(_fine()), offered.withColumns(_fine()).drop(*AXES)
+    full = (offered.groupBy("group", *FINE).count().withColumn("level", each_level)
+            .groupBy("group", "level", *_cube("level")).agg(F.sum("count").alias("held")).where(F.col("held") >= enough))
+    smallest = (asking.select("group", *FINE).distinct().withColumn("level", each_level).select("*", *_cube("level"))
+                .join(full, ["group", "level", *CUBE], "left_semi").groupBy("group", *FINE).agg(F.min("level").alias("level")))
+    # Cubes twice as wide as the one found: those next to a point's own reach past the diagonal.
+    wide = F.lit(2 * FINEST_M) * F.pow(F.lit(2.0), F.col("level"))
+    reach = wide * (3 ** 0.5 / 2) + 1.0
+    step = F.explode(F.array(*[F.lit(i) for i in (-1, 0, 1)]))
+    asking = asking.join(smallest, ["group", *FINE], "left")
+    # Without a full cube all candidates count: at the top they lie in the cubes next to the origin.
+    everywhere = F.col("level").isNull()
+    asking = asking.withColumns({"everywhere": everywhere, "level": F.coalesce("level", F.lit(TOP))})
+    for a in AXES:
+        own = F.expr(f"shiftright(fine_{a}, level + 1)")
+        asking = asking.withColumn("step", step).withColumn(f"cube_{a}", own + F.col("step")).withColumn(
+            f"gap_{a}", F.greatest(F.col(f"cube_{a}") * wide - F.col(a), F.col(a) - (F.col(f"cube_{a}") + 1) * wide, F.lit(0.0)))
+    near = sum(F.col(f"gap_{a}") * F.col(f"gap_{a}") for a in AXES) <= reach * reach
+    asking = asking.where(near | F.col("everywhere")).drop(*AXES, *FINE, *[f"gap_{a}" for a in AXES], "step", "everywhere")
+    found = offered.withColumn("level", each_level).select("*", *_cube("level + 1")).drop(*FINE)
+    return asking.join(found, ["group", "level", *CUBE]).drop("level", *CUBE)
+
+
 def nearest_points(points: DataFrame, k: int, id_col: str, group_col: str, lat: str, lon: str) -> DataFrame:
     """(id, rank, near_id, distance_m): for every point the ``k`` nearest others of its
     group by great-circle distance, equal distances by id, or all if there are fewer.
@@ -36,40 +79,13 @@ def nearest_points(points: DataFrame, k: int, id_col: str, group_col: str, lat:
     may share a spot."""
     spark = points.sparkSession
     folder = scratch(spark, "nearest-points")
-    phi, theta = F.radians("lat"), F.radians("lon")
-    placed = (points.select(F.col(id_col).alias("id"), F.col(group_col).alias("group"), F.col(lat).alias("lat"),
-                            F.col(lon).alias("lon")).dropna()
-              .withColumns({"x": (F.cos(phi) * F.cos(theta) + 1) * RADIUS_M, "y": (F.cos(phi) * F.sin(theta) + 1) * RADIUS_M,
-                            "z": (F.sin(phi) + 1) * RADIUS_M})
-              .withColumns({f"fine_{a}": F.floor(F.col(a) / FINEST_M).cast("int") for a in AXES}))
-    placed.write.parquet(f"{folder}/points")
+    (points.select(F.col(id_col).alias("id"), F.col(group_col).alias("group"), F.col(lat).alias("lat"), F.col(lon).alias("lon"))
+     .dropna().withColumns(on_globe("lat", "lon")).write.parquet(f"{folder}/points"))
     placed = spark.read.parquet(f"{folder}/points")
     at_spot = Window.partitionBy("group", "lat", "lon").orderBy("id")
-    near = placed.withColumn("place", F.row_number().over(at_spot)).where(F.col("place") <= k + 1)
-    near.select("id", "group", "lat", "lon", *[f"fine_{a}" for a in AXES]).write.parquet(f"{folder}/near")
-    near = spark.read.parquet(f"{folder}/near")
-
-    fine, cube = [f"fine_{a}" for a in AXES], [f"cube_{a}" for a in AXES]
-    levels = (near.groupBy("group", *fine).count()
-              .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(TOP)))).select("*", *_cube("level")))
-    full = levels.groupBy("group", "level", *cube).agg(F.sum("count").alias("held")).where(F.col("held") > k).drop("held")
-    smallest = levels.join(full, ["group", "level", *cube], "left_semi").groupBy("group", *fine).agg(F.min("level").alias("level"))
-
-    # Cubes twice as wide as the one found: those next to a point's own reach past the diagonal.
-    wide = F.lit(2 * FINEST_M) * F.pow(F.lit(2.0), F.col("level"))
-    reach = wide * (3 ** 0.5 / 2) + 1.0
-    step = F.explode(F.array(*[F.lit(i) for i in (-1, 0, 1)]))
-    asking = placed.join(smallest, ["group", *fine], "left").withColumn("level", F.coalesce("level", F.lit(TOP)))
-    for a in AXES:
-        own = F.expr(f"shiftright(fine_{a}, level + 1)")
-        asking = asking.withColumn(f"step_{a}", step).withColumn(f"cube_{a}", own + F.col(f"step_{a}")).withColumn(
-            f"gap_{a}", F.greatest(F.col(f"cube_{a}") * wide - F.col(a), F.col(a) - (F.col(f"cube_{a}") + 1) * wide, F.lit(0.0)))
-    asking = asking.where(sum(F.col(f"gap_{a}") * F.col(f"gap_{a}") for a in AXES) <= reach * reach).select(
-        "id", "group", "level", *cube, "lat", "lon")
-    found = (near.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(TOP))))
-             .select("group", "level", *_cube("level + 1"), F.col("id").alias("near_id"), F.col("lat").alias("near_lat"),
-                     F.col("lon").alias("near_lon")))
-    pairs = asking.join(found, ["group", "level", *cube]).where("id <> near_id").select(
+    (placed.withColumn("place", F.row_number().over(at_spot)).where(F.col("place") <= k + 1).drop("place")
+     .withColumnsRenamed({"id": "near_id", "lat": "near_lat", "lon": "near_lon"}).write.parquet(f"{folder}/near"))
+    pairs = close_pairs(placed, spark.read.parquet(f"{folder}/near"), k + 1).where("id <> near_id").select(
         "id", "near_id", haversine_m("lat", "lon", "near_lat", "near_lon").alias("distance_m"))
     ranked = Window.partitionBy("id").orderBy("distance_m", "near_id")
     return (pairs.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)

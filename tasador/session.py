@@ -27,13 +27,6 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` usable, pointing it at the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd-checkpoints")
-    return spark.sparkContext.getCheckpointDir()
-
-
 def warehouse(spark: SparkSession) -> str:
     """Root under which the jobs store their layered tables."""
     configured = spark.conf.get(WAREHOUSE_CONF, None)

@@ -41,17 +41,18 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return sure.union(near.join(exact, "line", "left_semi"))
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 10, most: float = 0.5, id_col: str = "doc_id",
-                       text_col: str = "text", site_col: str = "source") -> DataFrame:
+def remove_boilerplate(docs: DataFrame, min_sites: int = 10, id_col: str = "doc_id", text_col: str = "text",
+                       site_col: str = "source") -> DataFrame:
     """``docs`` with the lines that occur on at least ``min_sites`` sites taken out of the
     text, except in the document with the smallest id that has them. All rows and
     columns stay.
 
-    A document of which such lines would take more than the share ``most`` is a copy of
-    another rather than a page with boilerplate, and stays whole for a search for
-    duplicates to judge. Lines match apart from white space at their ends; blank lines
-    stay. A null or empty text is left as it is; rows that share an id lose the same
-    lines; a null id counts as one id, after all others. Columns may have any names."""
+    A text made of such lines alone is a copy of another rather than a page with
+    boilerplate, and stays whole for a search for duplicates to judge. Lines match apart
+    from white space at their ends; blank lines stay. A null or empty text is left as it
+    is. Rows that share an id count as one document where a line is kept, but each row's
+    text is judged on its own; a null id counts as one id, after all others. Columns may
+    have any names."""
     spark = docs.sparkSession
     folder = scratch(spark, "lines")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("doc_id"),
@@ -59,14 +60,17 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, most: float = 0.5,
     (docs.select(F.col(id_col).alias("doc_id"), F.col(site_col).cast("string").alias("site"),
                  F.explode(F.split(text_col, "\n")).alias("text"))
      .where(F.btrim("text", F.lit(BLANK)) != "")
-     .select("doc_id", "site", line_key(F.col("text")).alias("line"), F.length("text").alias("chars"))
+     .select("doc_id", "site", line_key(F.col("text")).alias("line"))
      .write.parquet(folder))
     lines = spark.read.parquet(folder)
-    found = (lines.join(widespread_lines(lines, min_sites), "line").where("not doc_id <=> first_doc")
+    found = (lines.join(widespread_lines(lines, min_sites), "line")
              .groupBy(F.col("doc_id").alias("marked_doc"))
-             .agg(F.collect_set("line").alias("marked"), F.sum("chars").alias("marked_chars")))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("marked", line_key(x))), "\n")
-    text = F.when(F.col("marked_chars") <= most * F.length("text"), kept).otherwise(F.col("text"))
+             .agg(F.collect_set("line").alias("shared"),
+                  F.collect_set(F.when(~F.col("doc_id").eqNullSafe(F.col("first_doc")), F.col("line"))).alias("marked")))
+    split = F.split("text", "\n")
+    has_own = F.exists(split, lambda x: (F.btrim(x, F.lit(BLANK)) != "") & ~F.array_contains("shared", line_key(x)))
+    kept = F.array_join(F.filter(split, lambda x: ~F.array_contains("marked", line_key(x))), "\n")
+    text = F.when((F.size("marked") > 0) & has_own, kept).otherwise(F.col("text"))
     joined = rows.join(found, F.col("doc_id").eqNullSafe(F.col("marked_doc")), "left").withColumn("text", text)
     return joined.select(*[F.col("text").alias(c) if c == text_col else F.col("row").getField(c).alias(c)
                            for c in docs.columns])

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasador.llm import textstats
+from tasador.llm import boilerplate, textstats
 from tasador.llm.textstats import CONTINUED, DIGIT, LOWER, NEWLINE, SENTENCE, SPACE, SYMBOL, UPPER
+from tasador.session import scratch
 
 N_FEATURES = 9
 WINDOW = 8
@@ -60,19 +61,20 @@ class LineModel:
         return labels
 
 
-def fit_lines(texts: list[np.ndarray], good: np.ndarray, rounds: int = 120, rate: float = 0.1) -> LineModel:
+def fit_lines(texts: list[np.ndarray], labels: list[np.ndarray], rounds: int = 120, rate: float = 0.1) -> LineModel:
     """Maximum likelihood by gradient steps over whole sequences. ``texts`` has the line
-    features of each text; the lines of good texts count as content, others' as
-    boilerplate. Without texts all lines are content."""
+    features of each text and ``labels`` its lines' labels. If no text has both labels,
+    nothing is known of changes between them, and lines are judged one by one. Without
+    texts all lines are content."""
     if not texts:
         return LineModel(np.eye(N_FEATURES)[0], np.zeros((2, 2)))
     n, longest = len(texts), max(map(len, texts))
-    x, there = np.zeros((longest, n, N_FEATURES)), np.zeros((longest, n), bool)
+    x, there, y = np.zeros((longest, n, N_FEATURES)), np.zeros((longest, n), bool), np.zeros((longest, n), int)
     for i, lines in enumerate(texts):
-        x[:len(lines), i], there[:len(lines), i] = lines, True
-    y = np.broadcast_to(good.astype(int), (longest, n))
+        x[:len(lines), i], there[:len(lines), i], y[:len(lines), i] = lines, True, labels[i]
     seen = np.zeros((2, 2))
-    np.add.at(seen, (y[1:][there[1:]], y[1:][there[1:]]), 1)
+    np.add.at(seen, (y[:-1][there[1:]], y[1:][there[1:]]), 1)
+    changes = seen[0, 1] + seen[1, 0] > 0
     w, steps = np.zeros(N_FEATURES), np.zeros((2, 2))
     m, v = np.zeros(N_FEATURES + 4), np.zeros(N_FEATURES + 4)
     total = there.sum()
@@ -92,6 +94,7 @@ def fit_lines(texts: list[np.ndarray], good: np.ndarray, rounds: int = 120, rate
         slope = np.concatenate([np.einsum("tn,tnf->f", np.where(there, content - y, 0), x),
                                 (np.where(there[1:, :, None, None], pair, 0).sum((0, 1)) - seen).ravel()]) / total
         slope += 1e-4 * np.concatenate([w, steps.ravel()])
+        slope[N_FEATURES:] *= changes
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope * slope
         move = rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
         w, steps = w - move[:N_FEATURES], steps - move[N_FEATURES:].reshape(2, 2)
@@ -136,24 +139,53 @@ def _judge(text: bytes, model: LineModel, min_content: float) -> tuple:
             not failed and share >= min_content)
 
 
+def _shared_lines(docs: DataFrame, keys: np.ndarray, min_sites: int, id_col: str, text_col: str, site_col: str) -> np.ndarray:
+    """Those of the line ``keys`` that occur on ``min_sites`` sites or more in all of ``docs``."""
+    spark = docs.sparkSession
+    folder = scratch(spark, "training-lines")
+    asked = spark.createDataFrame(pa.table({"line": np.unique(keys)}))
+    (docs.select(F.col(id_col).alias("doc_id"), F.col(site_col).cast("string").alias("site"),
+                 F.explode(F.split(text_col, "\n")).alias("text"))
+     .select("doc_id", "site", boilerplate.line_key(F.col("text")).alias("line"))
+     .join(F.broadcast(asked), "line", "left_semi").write.parquet(folder))
+    found = boilerplate.widespread_lines(spark.read.parquet(folder), min_sites)
+    return found.select("line").toArrow().column(0).to_numpy()
+
+
 def fit_line_model(docs: DataFrame, labels: DataFrame, max_rows: int = 2000, max_lines: int = 64,
-                   id_col: str = "doc_id", text_col: str = "text") -> LineModel:
+                   id_col: str = "doc_id", text_col: str = "text", site_col: str | None = None,
+                   min_sites: int = 10) -> LineModel:
     """A model from labelled documents: ``labels`` has their ids and ``good``, 1 or 0.
     It is fitted to ``max_rows`` of them at most, those whose ids have the smallest hashes,
-    without texts of ``max_lines`` lines or more."""
+    without texts of ``max_lines`` lines or more.
+
+    All lines of bad texts are boilerplate. So are those lines of good texts that
+    ``min_sites`` sites share, unless the text has no others: then it is a copied page.
+    Without ``site_col`` every document counts as a site."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [[x for line in _lines(t) for x in line_features(*line)] for t in textstats.text_bytes(batch.column(0))]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), batch.column(1)], ["x", "good"])
+            rows, keys = [], []
+            for text, own in zip(textstats.text_bytes(batch.column(0)), batch.column(2).to_pylist(), strict=True):
+                rows.append([x for line in _lines(text) for x in line_features(*line)])
+                keys.append([key for key, line in zip(own or [], text.split(b"\n"), strict=False) if line.split()])
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), batch.column(1),
+                                              pa.array(keys, pa.list_(pa.int64()))], ["x", "good", "keys"])
 
     known = (labels.select(F.col(id_col).alias("label_id"), F.col("good").cast("int").alias("good")).where("good is not null")
              .orderBy(F.xxhash64("label_id"), "label_id").limit(max_rows))
     short = F.length(F.col(text_col)) - F.length(F.replace(F.col(text_col), F.lit("\n"))) < max_lines
-    chosen = docs.where(short).join(known, F.col(id_col) == F.col("label_id")).select(text_col, "good")
-    rows = chosen.mapInArrow(run, "x array<double>, good int").toArrow().to_pylist()
+    chosen = docs.where(short).join(known, F.col(id_col) == F.col("label_id")).select(
+        text_col, "good", F.transform(F.split(text_col, "\n"), boilerplate.line_key).alias("keys"))
+    rows = chosen.mapInArrow(run, "x array<double>, good int, keys array<long>").toArrow().to_pylist()
     rows = [r for r in rows if r["x"]]
-    return fit_lines([np.array(r["x"]).reshape(-1, N_FEATURES) for r in rows], np.array([r["good"] for r in rows]))
+    keys = [np.array(r["keys"]) for r in rows if r["good"]]
+    shared = _shared_lines(docs, np.concatenate(keys), min_sites, id_col, text_col, site_col or id_col) if keys else []
+    marks = []
+    for r in rows:
+        own = ~np.isin(r["keys"], shared)
+        marks.append((own | ~own.any()) & bool(r["good"]))
+    return fit_lines([np.array(r["x"]).reshape(-1, N_FEATURES) for r in rows], marks)
 
 
 def apply_rules(docs: DataFrame, model: LineModel, min_content: float = 0.5, id_col: str = "doc_id",

@@ -70,7 +70,7 @@ def apply_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rule counts of every document and whether it is kept."""
     docs = read_source(spark, sf_dir, "documents")
     labels = read_source(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("good"))
-    return line_labels.apply_rules(docs, line_labels.fit_line_model(docs, labels))
+    return line_labels.apply_rules(docs, line_labels.fit_line_model(docs, labels, site_col="source"))
 
 
 def pack_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -35,6 +35,14 @@ def unescape(text: str) -> str:
     return re.sub(r"<\|\|", "<|", text)
 
 
+def turn_by_turn(template: Template) -> Template:
+    """Declares that a template renders each turn the same whatever turns are around it,
+    and joins the results. Only then may a long conversation be rendered in parts."""
+    template.turn_by_turn = True
+    return template
+
+
+@turn_by_turn
 def marked_turns(turns: list[Turn]) -> str:
     """The default template: each turn between control strings, its role on the first line."""
     return "".join(f"{START}{escape(role).replace(chr(92), chr(92) * 2).replace(chr(10), chr(92) + 'n')}\n"
@@ -68,9 +76,10 @@ def locate_turns(template: Template, before: list[Turn], turns: list[Turn]) -> t
     return last[len(base):], spans, False
 
 
-def _conversations(batches: Iterable[pa.RecordBatch], part_turns: int, part_chars: int) -> Iterator[tuple]:
+def _conversations(batches: Iterable[pa.RecordBatch], part_turns: float, part_chars: float) -> Iterator[tuple]:
     """(conversation, part, context, turns) from sorted rows: up to ``part_turns`` turns or
-    about ``part_chars`` characters, after the last turn of the part before."""
+    about ``part_chars`` characters, after the last turn of the part before. Infinite
+    limits give whole conversations."""
     conv, part, context, turns, chars = None, 0, [], [], 0
     for batch in batches:
         for conv_id, role, text in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3)), strict=True):
@@ -90,15 +99,18 @@ def format_chats(turns: DataFrame, template: Template = marked_turns, loss_roles
     """One row per conversation with its formatted text and the spans of its turns and of
     their texts, in characters; ``loss`` marks the texts to train on.
 
-    ``turns`` has conv_id, turn, role and text. A conversation longer than ``part_turns``
-    turns or ``part_chars`` characters comes in parts, each rendered after the last turn
-    of the part before, so a task never holds a whole one. Turns follow their numbers,
-    nulls first, then role and text. A null role or text is empty; turns without a
-    conv_id form one conversation; other columns are ignored; no rows give none."""
+    ``turns`` has conv_id, turn, role and text. A template may look at all turns, so every
+    conversation is rendered whole, once for each of its beginnings; the time grows with
+    the square of its length. With a template declared ``turn_by_turn``, one longer than
+    ``part_turns`` turns or ``part_chars`` characters comes in parts, so a task never holds
+    a whole one. Turns follow their numbers, nulls first, then role and text. A null role
+    or text is empty; turns without a conv_id form one conversation; other columns are
+    ignored; no rows give none."""
+    limits = (part_turns, part_chars) if getattr(template, "turn_by_turn", False) else (float("inf"), float("inf"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, chars = [], 0
-        for conv, part, context, own in _conversations(batches, part_turns, part_chars):
+        for conv, part, context, own in _conversations(batches, *limits):
             text, spans, rewrites = locate_turns(template, context, own)
             named = [dict(zip(("start", "stop", "text_start", "text_stop"), s, strict=True)) | {"loss": role in loss_roles}
                      for s, (role, _) in zip(spans, own, strict=False)]

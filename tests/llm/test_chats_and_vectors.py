@@ -45,6 +45,22 @@ def test_a_template_that_rewrites_history_is_detected():
     assert rewrites and not spans and text == "a;b:two;"
 
 
+def test_long_chats_follow_templates_that_look_at_all_turns(spark):
+    def numbered(turns):
+        return "".join(f"{i} {turns[0][1] if i else ''} {r}: {t}\n" for i, (r, t) in enumerate(turns))
+
+    def forgetful(turns):
+        return "".join(f"{r}: {t}\n" for r, t in turns[-100:])
+
+    own = [(r, t) for c, _, r, t in TURNS if c == 4]
+    turns = spark.createDataFrame([t for t in TURNS if t[0] == 4], "conv_id long, turn long, role string, text string")
+    [row] = chat.format_chats(turns, numbered).collect()
+    assert row["formatted"] == numbered(own) and not row["rewrites"]
+    assert [row["formatted"][t["text_start"]:t["text_stop"]] for t in row["turns"]] == [t for _, t in own]
+    [row] = chat.format_chats(turns, forgetful).collect()
+    assert row["formatted"] == forgetful(own) and row["rewrites"]
+
+
 def test_nearest_vectors_are_found(spark):
     rng = np.random.default_rng(3)
     rows = rng.normal(size=(3000, 8)) + 4 * rng.normal(size=(12, 8))[rng.integers(0, 12, 3000)]

@@ -131,12 +131,13 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """(vec_id, vector) in double precision, without vectors that are null or zero, hold a
-    null or a number that isn't finite, or are shorter than the longest."""
+    null or a number that isn't finite, or differ from the most frequent length (of equally
+    frequent ones, the longest)."""
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
     rows = rows.where(F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
                       & F.exists("vector", lambda x: x != 0))
-    longest = rows.agg(F.max(F.size("vector"))).first()[0] or 0
-    return rows.where(F.size("vector") == longest)
+    usual = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    return rows.where(F.size("vector") == (usual["length"] if usual else 0))
 
 
 def search(vectors: DataFrame, queries: str, k: int = 10, max_sample: int = 8000, part_rows: int = 2500, max_parts: int = 256,

@@ -61,6 +61,11 @@ def test_long_chats_follow_templates_that_look_at_all_turns(spark):
     assert row["formatted"] == forgetful(own) and row["rewrites"]
 
 
+def test_one_longer_vector_does_not_displace_the_others(spark):
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(5)] + [(9, [1.0, 1.0, 1.0])], "vec_id long, embedding array<double>")
+    assert {r["vec_id"] for r in vectors.usable(table, "vec_id", "embedding").collect()} == set(range(5))
+
+
 def test_nearest_vectors_are_found(spark):
     rng = np.random.default_rng(3)
     rows = rng.normal(size=(3000, 8)) + 4 * rng.normal(size=(12, 8))[rng.integers(0, 12, 3000)]

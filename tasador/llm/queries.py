@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasador.llm import boilerplate, line_labels, mixing, packing, quality, sharding, simhash, token_files, vectors
+from tasador.llm import (
+    boilerplate, divergence, line_labels, minhash, mixing, packing, quality, sharding, simhash, token_files, vectors,
+)
 from tasador.llm.tokens import default_path
 from tasador.session import scratch
 from tasador.sources.tables import read_source
@@ -77,3 +79,14 @@ def pack_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     pieces = packing.pack_documents(read_source(spark, sf_dir, "documents"), default_path("byte_bpe_50k.json"), end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def audit_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language are from each other, and their own terms."""
+    return divergence.source_divergence(read_source(spark, sf_dir, "documents"))
+
+
+def link_similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents grouped by the overlap of their four-word shingles; one of each group is kept."""
+    found = minhash.near_duplicates(read_source(spark, sf_dir, "documents"), shingle_words=4)
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))

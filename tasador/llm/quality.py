@@ -48,16 +48,16 @@ def _features(text: bytes) -> list[float]:
 
 
 def quality_features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, features) of every whole text."""
+    """(doc_id, text_hash, features) of every whole text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [_features(t) for t in textstats.text_bytes(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float64()))],
-                                             ["doc_id", "features"])
+            rows = [_features(t) for t in textstats.text_bytes(batch.column(2))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(rows, pa.list_(pa.float64()))],
+                                             ["doc_id", "text_hash", "features"])
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), text_col).mapInArrow(
-        run, "doc_id long, features array<double>")
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), text_col).mapInArrow(
+        run, "doc_id long, text_hash long, features array<double>")
 
 
 @dataclass(frozen=True)
@@ -128,7 +128,7 @@ def fit_quality(good: np.ndarray, other: np.ndarray, prior: float | None = None,
 
 def score_quality(docs: DataFrame, trusted: DataFrame, learn_from: str = "true", max_rows: int = 20_000,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, score) per document; the score from 0 to 1 says how likely the text is
+    """(doc_id, text_hash, score) per document; the score from 0 to 1 says how likely the text is
     good. ``trusted`` holds the ids of good documents.
 
     The model is fitted to ``max_rows`` trusted and as many unlabelled documents at
@@ -150,7 +150,8 @@ def score_quality(docs: DataFrame, trusted: DataFrame, learn_from: str = "true",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features = batch.column(1).flatten().to_numpy().reshape(-1, 12)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(features))], ["doc_id", "score"])
+            features = batch.column(2).flatten().to_numpy().reshape(-1, 12)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(model.score(features))],
+                                             ["doc_id", "text_hash", "score"])
 
-    return table.mapInArrow(run, "doc_id long, score double")
+    return table.mapInArrow(run, "doc_id long, text_hash long, score double")

@@ -60,7 +60,8 @@ def balance_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents, with those of scarce languages repeated until the tokens of each
     language have their target share."""
     docs = read_source(spark, sf_dir, "documents")
-    return mixing.mix(docs, docs, LANGUAGES, least_rate=1.0, domain_col="lang")
+    tokenizer = default_path("byte_bpe_50k.json")
+    return mixing.mix(docs, docs, LANGUAGES, least_rate=1.0, domain_col="lang", tokenizer_path=tokenizer)
 
 
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -45,18 +45,19 @@ def _majority(words: list[bytes], shingle_words: int, seed: int, block: int = 20
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3, seed: int = 42, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """(doc_id, bits) per document: the SimHash of its shingles of ASCII-lower-cased
+    """(doc_id, text_hash, bits) per document: the SimHash of its shingles of ASCII-lower-cased
     words, repeats included, as a signed 64-bit integer. Texts without a word, null
     ones too, get zero."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary())
+            texts = batch.column(2).cast(pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([_majority((t.as_py() or b"").lower().split(), shingle_words, seed)
-                                            for t in texts], pa.int64())], ["doc_id", "bits"])
+                [batch.column(0), batch.column(1), pa.array([_majority((t.as_py() or b"").lower().split(), shingle_words, seed)
+                                            for t in texts], pa.int64())], ["doc_id", "text_hash", "bits"])
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), text_col).mapInArrow(run, "doc_id long, bits long")
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), text_col).mapInArrow(
+        run, "doc_id long, text_hash long, bits long")
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,8 +100,9 @@ def _links(distinct: DataFrame, folder: str, crowd: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, seed: int = 42, crowd: int = 64, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
-    """One row per document: doc_id, its fingerprint ``bits`` and component_id, the
-    smallest id that links of at most two differing bits lead to, its own included.
+    """One row per document: doc_id, text_hash, its fingerprint ``bits``, component_id (the
+    smallest id that links of at most two differing bits lead to, its own included) and
+    ``root``, a fingerprint that stands for the component even where ids repeat.
 
     Equal fingerprints are searched once. Texts without a word share fingerprint zero
     and link like any other. A null id is never the smallest; repeated rows are
@@ -114,14 +116,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, seed: int = 42, cro
     rooted = (groups.join(roots, groups.bits == roots.node, "left")
               .select("bits", "least", F.coalesce("root", "bits").alias("root")))
     smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    return marked.join(rooted.join(smallest, "root").select("bits", "component_id"), "bits").select(
-        "doc_id", "bits", "component_id")
-
-
-def keep_one(docs: DataFrame, id_col: str = "doc_id", **how) -> DataFrame:
-    """The documents without near copies: of each component the one with the smallest
-    id stays. Rows that share an id are one document and stay or go together; rows
-    without an id can't be told apart and all stay."""
-    found = near_duplicates(docs, id_col=id_col, **how)
-    copies = found.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col))
-    return docs.join(copies, id_col, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return marked.join(rooted.join(smallest, "root").select("bits", "component_id", "root"), "bits").select(
+        "doc_id", "text_hash", "bits", "component_id", "root")
+
+
+def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
+    """The documents without near copies: of each component the one with the smallest id
+    stays, and of several texts with that id the one with the smallest hash. So a copy of
+    every text is left even where ids repeat. Rows equal in id and text are one document
+    and stay or go together; rows without an id can't be told apart and all stay."""
+    found = near_duplicates(docs, id_col=id_col, text_col=text_col, **how)
+    place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash")
+    first = found.groupBy("root").agg(F.min(place).alias("first"))
+    copies = found.join(first, "root").where(F.col("doc_id").isNotNull() & (place != F.col("first"))).select(
+        F.col("doc_id").alias("copied_id"), F.col("text_hash").alias("copied_hash")).distinct()
+    return without(docs, copies, id_col, text_col)
+
+
+def without(docs: DataFrame, gone: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` less the rows whose id and text hash ``gone`` lists, in this order."""
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).cast("long").alias("row_id"),
+                       F.xxhash64(text_col).alias("row_hash"))
+    gone = gone.toDF("gone_id", "gone_hash")
+    left = rows.join(gone, F.col("row_id").eqNullSafe(F.col("gone_id")) & (F.col("row_hash") == F.col("gone_hash")), "left_anti")
+    return left.select(*[F.col("row").getField(c).alias(c) for c in docs.columns])

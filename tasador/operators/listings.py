@@ -28,16 +28,19 @@ def land_keys(pages: DataFrame) -> DataFrame:
     })
 
 
-def _wrapped(text: Column, schema: str | T.StructType) -> Column:
-    """Field ``a`` of an object whose only value is the text. A lone object and text after
-    the array make the whole invalid, which a bare array's parser lets pass."""
-    return F.from_json(F.concat(F.lit('{"a":'), text, F.lit("}")), schema)["a"]
+def _only_array(text: Column, element: T.DataType) -> Column:
+    """The elements of a text that is one JSON array and nothing more, else NULL. The text is
+    read as the content of an array: text after it makes a second element or invalid JSON,
+    and a lone value isn't an array, all of which a bare array's parser may let pass."""
+    around = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.ArrayType(element)))
+    # The array around it names the parsed text, so that it is parsed once.
+    return F.transform(F.array(around), lambda a: F.when(F.size(a) == 1, a[0]))[0]
 
 
 def json_array_elements(text: Column) -> Column:
     """Each element of a JSON array as JSON text; NULL unless the text is a
     JSON array."""
-    return _wrapped(text, "a array<string>")
+    return _only_array(text, T.StringType())
 
 
 def typed_elements(text: Column, fields: set[str] | None = None) -> Column:
@@ -45,8 +48,7 @@ def typed_elements(text: Column, fields: set[str] | None = None) -> Column:
     the given fields of it. NULL unless the text is a JSON array whose elements
     are all objects."""
     kept = [f for f in LISTING_PARSE.fields if fields is None or f.name in fields]
-    parsed = _wrapped(text, T.StructType([T.StructField("a", T.ArrayType(T.StructType(kept)))]))
-    # The outer array names the parsed one, so that it is parsed once.
+    parsed = _only_array(text, T.StructType(kept))
     return F.transform(F.array(parsed), lambda a: F.when(F.forall(a, lambda e: e.isNotNull()), a))[0]
 
 
@@ -79,26 +81,27 @@ def _typed_value(raw: Column, kind: str) -> Column:
     return raw.try_cast(kind)
 
 
-def typed_sightings(pages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def typed_sightings(pages: DataFrame, columns: list[str] | None = None, carried: tuple[str, ...] = ()) -> DataFrame:
     """Listing sightings of usable pages with cleaned, typed columns.
 
     A usable page has a timestamped name and a list that is a JSON array of
     objects. Output: ``file_name``, ``extracted_date``, ``readable_date``,
-    ``position`` and the chosen listing columns (all by default).
+    ``position``, the page columns to be ``carried`` along and the chosen listing
+    columns (all by default).
     """
     wanted = set(LISTING_COLUMN_NAMES if columns is None else columns) | {"property_code"}
     fields = {path.split(".")[0] for name, path, _ in LISTING_COLUMNS if name in wanted}
-    usable = land_keys(pages.select("file_name", "elementList")) \
+    usable = land_keys(pages.select("file_name", "elementList", *carried)) \
         .where(F.col("file_name").rlike(TIMESTAMPED_NAME) & F.col("readable_date").isNotNull())
     exploded = usable.select(
-        "file_name", "extracted_date", "readable_date",
+        "file_name", "extracted_date", "readable_date", *carried,
         F.posexplode(typed_elements(F.col("elementList"), fields)).alias("position", "e"),
     )
     typed = [
         _typed_value(F.col("e." + path), kind).alias(name)
         for name, path, kind in LISTING_COLUMNS if name in wanted
     ]
-    return exploded.select("file_name", "extracted_date", "readable_date", "position", *typed)
+    return exploded.select("file_name", "extracted_date", "readable_date", "position", *carried, *typed)
 
 
 def apply_listing_defaults(df: DataFrame) -> DataFrame:

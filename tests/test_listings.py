@@ -152,3 +152,14 @@ def test_fragments_of_a_long_text(spark):
     text = '"a": "' + "x\\n" * 50_000 + '"'
     rows = spark.createDataFrame([("f", 0, "1", text)], "file_name string, position int, property_code string, listing string")
     assert A.fragments(rows).select(F.length("fragment_value")).first()[0] == 150_000
+
+
+def test_a_list_followed_by_more_text_is_unusable(spark):
+    """Made-up lists: only the first and the last are one whole array of objects."""
+    texts = ['[{"propertyCode": "1"}]', '[{"propertyCode": "1"}],"b":1', '[{"propertyCode": "1"}], []', '{"propertyCode": "1"}',
+             '[{"propertyCode": "1"}, null]', '[{"propertyCode": "1"}] x', ' [ ] ']
+    rows = [(f"properties_1_2_1000_homes_sale_2024080110000{i}.json", t) for i, t in enumerate(texts)]
+    pages = spark.createDataFrame(rows, "file_name string, elementList string")
+    assert [r["file_name"][-6] for r in L.listing_history(pages).select(F.concat(F.lit("x"), "extracted_date", F.lit(".json"))
+                                                                         .alias("file_name")).collect()] == ["0"]
+    assert sorted(r["file_name"][-6] for r in monitoring.quarantine_bad_pages(pages).collect()) == ["1", "2", "3", "4", "5"]

@@ -77,3 +77,35 @@ def statistics_long_form(lines: DataFrame, period_header: str = "Periodo") -> Da
     ).where(F.col("idx") > F.col("period_idx"))
     return cells.select("dataset", "line_number", "region", "period", "measure",
                         parse_spanish_number(F.get("fields", F.col("idx"))).alias("value"))
+
+
+#: Digits, plain or with dots between groups of three, and a comma before decimals.
+SPANISH_NUMBER = r"^-?(\d+|\d{1,3}(\.\d{3})+)(,\d+)?$"
+
+
+def column_types(lines: DataFrame) -> DataFrame:
+    """One row per dataset: its column names in order and whether each holds numbers only."""
+    head = headers(lines)
+    fields = (lines.where("line_number > 1").select("dataset", F.posexplode(split_fields(F.col("line"))).alias("idx", "raw"))
+              .select("dataset", "idx", trimmed_value(F.col("raw")).alias("value")).where("value is not null"))
+    numeric = fields.groupBy("dataset", "idx").agg(F.bool_and(F.col("value").rlike(SPANISH_NUMBER)).alias("numeric"))
+    numeric = numeric.where("numeric").groupBy("dataset").agg(F.collect_set("idx").alias("numeric"))
+    at = F.coalesce("numeric", F.array().cast("array<int>"))
+    return head.join(numeric, "dataset", "left").select(
+        "dataset", "names", F.transform("names", lambda _, i: F.array_contains(at, i)).alias("numeric"))
+
+
+def trimmed_value(raw: Column) -> Column:
+    """A field without spaces and tabs at its ends; NULL if nothing or ``..`` is left."""
+    text = F.btrim(raw, F.lit(" \t"))
+    return F.when(~text.isin("", ".."), text)
+
+
+def wide_table(lines: DataFrame, names: list[str], numeric: list[bool]) -> DataFrame:
+    """The data lines of one dataset with a typed column per header field."""
+    fields = split_fields(F.col("line"))
+    columns = []
+    for i, (name, is_number) in enumerate(zip(names, numeric, strict=True)):
+        value = trimmed_value(F.get(fields, F.lit(i)))
+        columns.append((parse_spanish_number(value) if is_number else value).alias(name))
+    return lines.where("line_number > 1").select(*columns)

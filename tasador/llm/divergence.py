@@ -25,75 +25,124 @@ from tasador.session import scratch
 BETWEEN = "".join(map(chr, [*range(0x00, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]))
 SEPARATOR = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 SLICE_BYTES = 12_000_000
-CHUNKS = "lang string, source string, chunk string, n long, docs long, first_doc long, last_doc long"
+CHUNKS = "lang string, chunk string, docs long, first_doc long, last_doc long, places array<int>, counts array<long>"
+TERMS = "lang string, term string, places array<int>, counts array<long>"
 SHARES = "lang string, part string, source string, item string, value long"
 
 
-def chunk_counts(docs: DataFrame, id_cols: tuple[str, str] = ("lang", "source"), text_col: str = "text") -> DataFrame:
-    """Partial counts of each chunk in a language and source: occurrences, documents, and
-    the first and last of these documents. Documents are numbered by their place in the
-    input, so each lies in one partial count only."""
+def _labels(batch: pa.RecordBatch) -> list[tuple[str, str]]:
+    return list(zip(batch.column(0).fill_null("").to_pylist(), batch.column(1).fill_null("").to_pylist(), strict=True))
+
+
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+
+
+def chunk_counts(labelled: DataFrame, sources: dict[str, list[str]]) -> DataFrame:
+    """Partial counts of each chunk in a language: its documents, the first and last of them, and
+    its occurrences in each source, given by its place in ``sources``. Documents are numbered by
+    their place in the input, so each lies in one partial count only."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
+        place = {(lang, name): i for lang, names in sources.items() for i, name in enumerate(names)}
+        most, languages = max(map(len, sources.values()), default=1), sorted(sources)
         at = TaskContext.get().partitionId() << 40
         for batch in text_slices(batches, "text", SLICE_BYTES):
             lists = pc.ascii_split_whitespace(pc.ascii_lower(batch.column(2)))
             chunks = pc.ascii_trim(lists.flatten(), characters=BETWEEN).dictionary_encode()
-            group = pc.binary_join_element_wise(batch.column(0).fill_null(""), batch.column(1).fill_null(""), "\n")
-            groups = group.dictionary_encode()
-            rows = row_of_each(lists)
-            found = pa.table({"doc": rows, "chunk": chunks.indices}).group_by(["doc", "chunk"], use_threads=False).aggregate(
-                [([], "count_all")])
-            found = found.append_column("group", pa.array(groups.indices.to_numpy()[found["doc"].to_numpy()]))
-            found = found.group_by(["group", "chunk"], use_threads=False).aggregate(
-                [("count_all", "sum"), ("doc", "count"), ("doc", "min"), ("doc", "max")]).combine_chunks()
+            found = pa.table({"doc": row_of_each(lists), "chunk": chunks.indices}).group_by(["doc", "chunk"], use_threads=False)
+            found = found.aggregate([([], "count_all")])
             if found.num_rows:
-                first = np.zeros(len(groups.dictionary), np.int64)
-                first[groups.indices.to_numpy()[::-1]] = np.arange(len(group))[::-1]
-                owner = pa.array(first[found["group"].to_numpy()])
-                columns = [batch.column(0).fill_null("").take(owner), batch.column(1).fill_null("").take(owner),
-                           chunks.dictionary.take(found["chunk"].chunk(0)), found["count_all_sum"].chunk(0),
-                           found["doc_count"].chunk(0), pa.array(found["doc_min"].to_numpy() + at),
-                           pa.array(found["doc_max"].to_numpy() + at)]
-                yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in CHUNKS.split(", ")])
+                labels = _labels(batch)
+                doc = found["doc"].to_numpy()
+                spot = np.array([place[x] for x in labels])[doc]
+                lang = np.array([languages.index(x[0]) for x in labels])[doc]
+                key = (lang * len(chunks.dictionary) + found["chunk"].to_numpy()) * most + spot
+                order = np.argsort(key)
+                key, doc = key[order], doc[order]
+                inner = _starts(key)
+                outer = _starts(key[inner] // most)
+                first = inner[outer]
+                lang, chunk = np.divmod(key[first] // most, len(chunks.dictionary))
+                offsets = pa.array(np.append(outer, len(inner)), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(languages, pa.string()).take(pa.array(lang)), chunks.dictionary.take(pa.array(chunk)),
+                     pa.array(np.diff(np.append(first, len(key)))), pa.array(np.minimum.reduceat(doc, first) + at),
+                     pa.array(np.maximum.reduceat(doc, first) + at),
+                     pa.ListArray.from_arrays(offsets, pa.array(key[inner] % most, pa.int32())),
+                     pa.ListArray.from_arrays(offsets, pa.array(np.add.reduceat(found["count_all"].to_numpy()[order], inner)))],
+                    ["lang", "chunk", "docs", "first_doc", "last_doc", "places", "counts"])
             at += batch.num_rows
 
-    lang, source = id_cols
-    return docs.select(F.col(lang).cast("string").alias("lang"), F.col(source).cast("string").alias("source"),
-                       F.col(text_col).alias("text")).mapInArrow(run, CHUNKS).where("chunk <> ''")
+    return labelled.mapInArrow(run, CHUNKS).where("chunk <> ''")
 
 
 def term_counts(chunks: DataFrame, min_docs: int) -> DataFrame:
-    """(lang, term, counts) for the terms in at least ``min_docs`` (2 or 3) documents of a
-    language; ``counts`` holds the occurrences in each source that has the term.
+    """(lang, term, places, counts) for the terms in at least ``min_docs`` (2 or 3) documents of
+    a language, with their occurrences in each source that has them.
 
     Chunks count documents apart from each other, and a document may hold a term in
     several chunks. Where their counts leave it open whether a term has enough documents,
     no count is over two, so its first and last document are all of them."""
-    spark, folder = chunks.sparkSession, scratch(chunks.sparkSession, "terms")
     mixed = F.col("chunk").rlike(SEPARATOR)
     split = (chunks.where(mixed).select("chunk").distinct().withColumn("term", F.explode(F.split("chunk", SEPARATOR)))
              .groupBy("chunk", "term").agg(F.count("*").alias("times")))
-    own = ["lang", "source", "term", "n", "docs", "whole", "first_doc", "last_doc"]
-    terms = (chunks.where(~mixed).withColumns({"term": F.col("chunk"), "whole": F.col("docs")}).select(own).union(
-        chunks.where(mixed).join(split, "chunk").withColumns({"n": F.col("n") * F.col("times"), "whole": F.lit(0).cast("long")})
-        .select(own)))
-    (terms.groupBy("lang", "term", "source")
-     .agg(F.sum("n").alias("n"), F.greatest(F.max("docs"), F.sum("whole")).alias("least"), F.sum("whole").alias("whole"),
-          F.sum("docs").alias("most"))
-     .groupBy("lang", "term")
-     .agg(F.collect_list(F.struct("source", "n")).alias("counts"), F.greatest(F.max("least"), F.sum("whole")).alias("least"),
-          F.sum("most").alias("most"))
-     .where(F.col("most") >= min_docs).write.parquet(folder))
-    found = spark.read.parquet(folder)
+    own = ["lang", "term", "docs", "whole", "first_doc", "last_doc", "places", "counts"]
+    terms = chunks.where(~mixed).withColumns({"term": F.col("chunk"), "whole": F.col("docs")}).select(own).union(
+        chunks.where(mixed).join(split, "chunk")
+        .withColumns({"counts": F.transform("counts", lambda n: n * F.col("times")), "whole": F.lit(0).cast("long")}).select(own))
+    path = scratch(chunks.sparkSession, "terms")
+    (terms.groupBy("lang", "term").agg(F.greatest(F.max("docs"), F.sum("whole")).alias("least"), F.sum("docs").alias("most"))
+     .where(F.col("most") >= min_docs).write.parquet(path))
+    found = chunks.sparkSession.read.parquet(path)
     doubtful = found.where(F.col("least") < min_docs).select("lang", "term")
     exact = (terms.join(doubtful, ["lang", "term"], "left_semi")
              .select("lang", "term", F.explode(F.array("first_doc", "last_doc")).alias("doc")).distinct()
              .groupBy("lang", "term").count().where(F.col("count") >= min_docs))
-    return found.where(F.col("least") >= min_docs).select("lang", "term", "counts").union(
-        found.join(exact, ["lang", "term"], "left_semi").select("lang", "term", "counts"))
+    kept = found.where(F.col("least") >= min_docs).select("lang", "term").union(exact.select("lang", "term"))
+    # Kept terms come as rows without counts, before the counts of the same term.
+    marks = kept.select("lang", "term", *[F.lit(None).cast(kind).alias(c) for c, kind in (("places", "array<int>"), ("counts", "array<long>"))])
+    rows = terms.select(marks.columns).union(marks)
+    return rows.repartition("lang", "term").sortWithinPartitions("lang", "term").mapInArrow(_add_up, TERMS)
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds up the counts of each term in rows sorted by term; drops terms without a mark."""
+    open_name, open_mark, open_counts = None, False, np.zeros(0, np.int64)
+
+    def table(names: list[str], counts: list[np.ndarray]) -> pa.RecordBatch:
+        places = [np.flatnonzero(c).astype(np.int32) for c in counts]
+        lang, term = zip(*(n.rsplit("\0", 1) for n in names), strict=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(lang, pa.string()), pa.array(term, pa.string()), pa.array(places, pa.list_(pa.int32())),
+             pa.array([c[p] for c, p in zip(counts, places, strict=True)], pa.list_(pa.int64()))], ["lang", "term", "places", "counts"])
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        coded = pc.binary_join_element_wise(batch.column(0), batch.column(1), "\0").dictionary_encode()
+        names, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        places = batch.column(2).flatten().to_numpy()
+        width = max(int(places.max(initial=-1)) + 1, len(open_counts))
+        counts = np.zeros((len(names), width), np.int64)
+        np.add.at(counts, (codes[row_of_each(batch.column(2))], places), batch.column(3).flatten().to_numpy())
+        marked = np.zeros(len(names), bool)
+        marked[codes[batch.column(2).is_null().to_numpy(zero_copy_only=False)]] = True
+        done = []
+        if open_name == names[0]:
+            counts[0, :len(open_counts)] += open_counts
+            marked[0] |= open_mark
+        elif open_mark:
+            done = [(open_name, open_counts)]
+        done += [(names[i], counts[i]) for i in np.flatnonzero(marked[:-1])]
+        open_name, open_mark, open_counts = names[-1], bool(marked[-1]), counts[-1].copy()
+        if done:
+            yield table(*map(list, zip(*done, strict=True)))
+    if open_mark:
+        yield table([open_name], [open_counts])
 
 
 def billionths(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -111,7 +160,6 @@ def _compare(kept: DataFrame, sources: dict[str, list[str]], sizes: dict[str, np
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {lang: np.zeros((len(names), len(names)), np.int64) for lang, names in sources.items()}
-        place = {lang: {name: i for i, name in enumerate(names)} for lang, names in sources.items()}
 
         def rows(lang: str, part: str, owners: np.ndarray, items: list[str], values: np.ndarray) -> pa.RecordBatch:
             names = np.array(sources[lang], object)
@@ -126,10 +174,9 @@ def _compare(kept: DataFrame, sources: dict[str, list[str]], sizes: dict[str, np
                 every = np.flatnonzero(languages == lang)
                 step = max(1, block // len(sources[lang]))
                 for chosen in (every[at:at + step] for at in range(0, len(every), step)):
-                    lists, terms = batch.column(2).take(pa.array(chosen)), batch.column(1).take(pa.array(chosen))
-                    flat = lists.flatten()
+                    terms, places, found = (batch.column(i).take(pa.array(chosen)) for i in (1, 2, 3))
                     counts = np.zeros((len(chosen), len(sources[lang])), np.int64)
-                    counts[row_of_each(lists), [place[lang][s] for s in flat.field(0).to_pylist()]] = flat.field(1).to_numpy()
+                    counts[row_of_each(places), places.flatten().to_numpy()] = found.flatten().to_numpy()
                     share = billionths(counts, sizes[lang] + vocabulary[lang])
                     for i in range(len(sources[lang])):
                         sums[lang][i] += ((share[:, i:i + 1] - share) ** 2 // share).sum(0)
@@ -143,7 +190,7 @@ def _compare(kept: DataFrame, sources: dict[str, list[str]], sizes: dict[str, np
             if len(owner):
                 yield rows(lang, "pair", owner, [sources[lang][i] for i in other], table[owner, other])
 
-    return kept.select("lang", "term", "counts").mapInArrow(run, SHARES)
+    return kept.select("lang", "term", "places", "counts").mapInArrow(run, SHARES)
 
 
 def _ranked(rows: DataFrame, last: int | None = None) -> DataFrame:
@@ -167,21 +214,20 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200,
     their names and sizes, but nothing that grows with documents, pass through the driver. A
     task needs about ten times its longest text as memory."""
     spark, folder = docs.sparkSession, scratch(docs.sparkSession, "divergence")
-    chunk_counts(docs, (lang_col, source_col), text_col).write.parquet(f"{folder}/chunks")
+    labels = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in ((lang_col, "lang"), (source_col, "source"))]
+    sources: dict[str, list[str]] = {}
+    for row in docs.select(labels).distinct().orderBy("lang", "source").collect():
+        sources.setdefault(row.lang, []).append(row.source)
+    chunk_counts(docs.select(*labels, F.col(text_col).alias("text")), sources).write.parquet(f"{folder}/chunks")
     term_counts(spark.read.parquet(f"{folder}/chunks"), min_docs).write.parquet(f"{folder}/kept")
     kept = spark.read.parquet(f"{folder}/kept")
 
-    groups = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang"),
-                         F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source")).distinct()
-    filled = (kept.select("lang", F.explode("counts").alias("c")).groupBy("lang", F.col("c.source").alias("source"))
-              .agg(F.sum("c.n").alias("n")))
-    sources: dict[str, list[str]] = {}
-    sizes: dict[str, list[int]] = {}
-    for row in groups.join(filled, ["lang", "source"], "left").orderBy("lang", "source").collect():
-        sources.setdefault(row.lang, []).append(row.source)
-        sizes.setdefault(row.lang, []).append(row.n or 0)
+    sizes = {lang: np.zeros(len(names), np.int64) for lang, names in sources.items()}
+    filled = kept.select("lang", F.explode(F.arrays_zip("places", "counts")).alias("c"))
+    for row in filled.groupBy("lang", "c.places").agg(F.sum("c.counts").alias("n")).collect():
+        sizes[row.lang][row.places] = row.n
     vocabulary = dict(tuple(r) for r in kept.groupBy("lang").count().collect())
-    _compare(kept, sources, {lang: np.array(n, np.int64) for lang, n in sizes.items()}, vocabulary).write.parquet(f"{folder}/shares")
+    _compare(kept, sources, sizes, vocabulary).write.parquet(f"{folder}/shares")
     shares = spark.read.parquet(f"{folder}/shares")
 
     sums = shares.where("part = 'pair'").groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))

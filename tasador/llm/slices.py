@@ -24,5 +24,5 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> I
 
 
 def row_of_each(lists: pa.ListArray) -> np.ndarray:
-    """For each value of a list column, the row it belongs to."""
-    return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+    """For each value of a list column, the row it belongs to; a null list has none."""
+    return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy())

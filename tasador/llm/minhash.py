@@ -29,7 +29,7 @@ from tasador.session import scratch
 BANDS, ROWS = 40, 5
 SKETCH_WORDS = 8
 #: How many standard deviations a pair's sketches may differ beyond what its similarity makes likely.
-DOUBT = 6
+DOUBT = 5
 SLICE_BYTES = 3_000_000
 MARKED = "doc_id long, n_shingles long, node long, keys array<long>, sketch array<long>"
 
@@ -248,8 +248,9 @@ def _repeats(sets: DataFrame) -> bool:
 
 
 def _link_crowds(linker: _Linker, members: DataFrame, slots: int) -> None:
-    """Compares up to ``slots`` sets of each key with all its others at a time, until all sets
-    outside the key's largest component have had their turn."""
+    """Compares some sets with all others of their keys at a time, until all sets outside a key's
+    largest component have had their turn. Each key proposes up to ``slots`` sets; a set has its
+    turn in all of its keys at once, so no pair is compared again under another key."""
     had: DataFrame | None = None
     while not members.isEmpty():
         rest = _open_keys(linker, members, "crowds")
@@ -258,8 +259,9 @@ def _link_crowds(linker: _Linker, members: DataFrame, slots: int) -> None:
             outside = outside.join(had, ["key", "node"], "left_anti")
         slot: Column = F.pmod(F.xxhash64("node", F.lit(linker.steps)), F.lit(slots))
         path = f"{linker.folder}/{linker.steps}/turns"
-        outside.groupBy("key", slot.alias("slot")).agg(F.min(F.struct("node", "root")).alias("turn")).write.parquet(path)
-        turns = linker.spark.read.parquet(path).select("key", F.col("turn.node").alias("a"), F.col("turn.root").alias("a_root"))
+        chosen = outside.groupBy("key", slot.alias("slot")).agg(F.min("node").alias("node")).select("node").distinct()
+        outside.join(chosen, "node", "left_semi").select("key", F.col("node").alias("a"), F.col("root").alias("a_root")).write.parquet(path)
+        turns = linker.spark.read.parquet(path)
         if turns.isEmpty():
             return
         linker.compare(rest.join(turns, "key").where("root <> a_root").select("a", F.col("node").alias("b")))

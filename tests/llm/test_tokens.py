@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -21,9 +22,9 @@ SCHEMA = "doc_id long, text string, part string, start string"
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_equal_those_of_whole_texts(name, monkeypatch):
-    monkeypatch.setattr("tasador.llm.tokens.SEGMENT_CHARS", 700)  # so that long texts are cut
+    monkeypatch.setattr("tasador.llm.tokens.SPLIT_BYTES", 700)  # so that long texts are cut
     plain = Tokenizer.from_file(default_path(name))
-    for text, ids in zip(TEXTS, BulkTokenizer(default_path(name)).encode(TEXTS), strict=True):
+    for text, ids in zip(TEXTS, BulkTokenizer(default_path(name)).encode(pa.array(TEXTS)), strict=True):
         assert ids.tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 

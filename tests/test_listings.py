@@ -163,3 +163,9 @@ def test_a_list_followed_by_more_text_is_unusable(spark):
     assert [r["file_name"][-6] for r in L.listing_history(pages).select(F.concat(F.lit("x"), "extracted_date", F.lit(".json"))
                                                                          .alias("file_name")).collect()] == ["0"]
     assert sorted(r["file_name"][-6] for r in monitoring.quarantine_bad_pages(pages).collect()) == ["1", "2", "3", "4", "5"]
+
+
+def test_attributes_parse_a_page_once(spark, capsys):
+    pages = spark.createDataFrame([("a_20240801100000.json", '[{"x": 1}]')], "file_name string, elementList string")
+    A.variant_sightings(pages).explain()
+    assert capsys.readouterr().out.count("parseJson(") == 1

@@ -86,12 +86,16 @@ def run_price_model_feature_importance(spark: SparkSession, source_dir: str) ->
     error that arises when a feature is replaced by its average."""
     from tasador.plans.training import held_out_rows, saved_price_model
 
-    model, rows = saved_price_model(spark, source_dir), held_out_rows(spark, source_dir)
+    model, folder = saved_price_model(spark, source_dir), scratch(spark, "feature-importance")
+    held_out_rows(spark, source_dir).write.parquet(folder)  # the pages are parsed once
+    rows = spark.read.parquet(folder)
     means = rows.agg(*[F.avg(f).alias(f) for f in FEATURES]).first()
+    # Each row as it is, and once for each feature with that feature's average.
+    rows = rows.withColumn("averaged", F.explode(F.array(*[F.lit(f) for f in ["", *FEATURES]])))
+    rows = rows.withColumns({f: F.when(F.col("averaged") == f, F.lit(means[f])).otherwise(F.col(f)) for f in FEATURES})
     error = F.sqrt(F.avg(F.pow(F.col("prediction") - F.col(LABEL), 2)))
-    base = model.transform(rows).agg(error).first()[0] or 0.0
-    extra = {f: max(0.0, (model.transform(rows.withColumn(f, F.lit(means[f]))).agg(error).first()[0] or 0.0) - base)
-             for f in FEATURES}
+    errors = {name: e or 0.0 for name, e in model.transform(rows).groupBy("averaged").agg(error).collect()}
+    extra = {f: max(0.0, errors.get(f, 0.0) - errors.get("", 0.0)) for f in FEATURES}
     total = sum(extra.values()) or 1.0
     return spark.createDataFrame([(f, e / total) for f, e in extra.items()], "feature string, importance double")
 

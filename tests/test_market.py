@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import math
 import os
+import random
 
+from pyspark.sql import functions as F
+
+from tasador.ml import models
 from tasador.operators.listings import listing_snapshot
-from tasador.plans import listings, market
+from tasador.plans import listings, market, training
+from tasador.schemas import FEATURES
 from tests.conftest import data_root
 from tests.test_spatial import _inside
 
@@ -99,3 +104,28 @@ def test_feature_importances_sum_to_one(spark):
     rows = market.run_price_model_feature_importance(spark, os.path.join(data_root(), "sf0.01")).collect()
     assert [r["feature"] for r in rows][:2] == ["bathrooms", "isparking"]
     assert math.isclose(sum(r["importance"] for r in rows), 1.0, rel_tol=1e-9)
+
+
+def test_feature_importances_need_the_held_out_rows_once(spark, monkeypatch):
+    rng = random.Random(8)
+    values = [[rng.random() for _ in FEATURES] for _ in range(60)]
+    rows = spark.createDataFrame([(*v, 3 * v[0] + v[5] + rng.random() / 9) for v in values], ", ".join(f"{c} double" for c in [*FEATURES, "price"]))
+    model = models.fit(rows, models.linear())
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(price):
+        read.add(1)
+        return price
+    monkeypatch.setattr(training, "saved_price_model", lambda *_: model)
+    monkeypatch.setattr(training, "held_out_rows", lambda *_: rows.withColumn("price", F.udf(counted, "double")("price")))
+    got = {r["feature"]: r["importance"] for r in market.run_price_model_feature_importance(spark, "unused").collect()}
+    assert read.value == len(values)
+    weights, base, data = model.stages[-1].coefficients, model.stages[-1].intercept, [[*r] for r in rows.collect()]
+    means = [sum(r[i] for r in data) / len(data) for i in range(len(FEATURES))]
+
+    def error(left_out=None):
+        return math.sqrt(sum((base + sum(w * (means[i] if i == left_out else r[i]) for i, w in enumerate(weights)) - r[-1]) ** 2
+                             for r in data) / len(data))
+    extra = [max(0.0, error(i) - error()) for i in range(len(FEATURES))]
+    for name, e in zip(FEATURES, extra, strict=True):
+        assert math.isclose(got[name], e / sum(extra), rel_tol=1e-6, abs_tol=1e-9)

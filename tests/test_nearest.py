@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tasador.operators.nearest import nearest_points
+from tasador.operators.nearest import close_pairs, nearest_points
 
 
 def _all_pairs(rows: list[tuple], k: int) -> dict:
@@ -35,3 +35,13 @@ def test_equals_all_pairs_in_towns_at_one_spot_and_across_the_date_line(spark):
 def test_no_points(spark):
     assert nearest_points(spark.createDataFrame([], "code long, rooms int, lat double, lon double"), 5, "code", "rooms", "lat",
                           "lon").count() == 0
+
+
+def test_crowded_points_meet_only_those_around_them(spark):
+    spots = np.random.default_rng(4).uniform(0, 40, (1000, 2))
+    points = spark.createDataFrame([(i, 1, float(x), float(y), 0.0) for i, (x, y) in enumerate(spots)], "id long, group int, x double, y double, z double")
+    pairs = close_pairs(points, points.withColumnRenamed("id", "near_id"), 6).select("id", "near_id").collect()
+    assert len(pairs) < 0.15 * len(spots) ** 2
+    met = set(map(tuple, pairs))
+    for i, spot in enumerate(spots):
+        assert {(i, int(j)) for j in np.argsort(((spots - spot) ** 2).sum(axis=1))[:6]} <= met

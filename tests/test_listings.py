@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -154,6 +155,18 @@ def test_fragments_of_a_long_text(spark):
     assert A.fragments(rows).select(F.length("fragment_value")).first()[0] == 150_000
 
 
+def test_fragments_take_one_search_of_the_text(spark):
+    """Made-up broken texts: blanks around colons and in place of values, quotes left open, escaped quotes."""
+    texts = ['"a" \t:\n "x: y" , "b":  , "c": \n}', '"d": "open', '"e":"q\\"r", "f" : [1], "g":{"h i": \x0b-5 }', '"j":"", "k"::"l", "m":\n', "", '":": ":"']
+    rows = spark.createDataFrame([(str(i), 0, "1", t) for i, t in enumerate(texts)],
+                                 "file_name string, position int, property_code string, listing string")
+    found = A.fragments(rows)
+    pattern = re.compile(r'"([^"]+)"\s*:\s*("(?:[^"\\]|\\.)*+"|[^,{}\[\]"]+)', re.ASCII)
+    wanted = [(str(i), n, m[1].lower(), m[2].strip(" ").strip('"')) for i, t in enumerate(texts) for n, m in enumerate(pattern.finditer(t))]
+    assert [tuple(r) for r in found.drop("position", "property_code").orderBy("file_name", "fragment_index").collect()] == wanted
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+
+
 def test_a_list_followed_by_more_text_is_unusable(spark):
     """Made-up lists: only the first and the last are one whole array of objects."""
     texts = ['[{"propertyCode": "1"}]', '[{"propertyCode": "1"}],"b":1', '[{"propertyCode": "1"}], []', '{"propertyCode": "1"}',
